@@ -83,7 +83,7 @@ MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july",
 def _ymd(y, m, d) -> Column:
     """A calendar-checked date from numeric year, month and day (null if invalid)."""
     text = F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), m.cast("string"), d.cast("string"))
-    return F.when(y >= 1, F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(y >= 1, F.try_to_date(text, "yyyy-M-d"))
 
 
 def _matches(text, pattern: str, group: int = 0) -> Column:
@@ -182,8 +182,8 @@ def _parses(v: Column, fmt: str) -> Column:
     """Whether a fixed-width numeric date text is a real date under ``fmt``."""
     if fmt == "MMddyy":
         text = F.concat(F.lit("20"), F.substring(v, 5, 2), F.substring(v, 1, 4))
-        return F.try_to_date(text, F.lit("yyyyMMdd")).isNotNull()
-    d = F.try_to_date(v, F.lit(fmt))
+        return F.try_to_date(text, "yyyyMMdd").isNotNull()
+    d = F.try_to_date(v, fmt)
     return d.isNotNull() & (F.year(d) >= 1)
 
 
@@ -194,7 +194,7 @@ def date_pattern(name) -> Column:
     """
     picks = []
     for pattern, formats in VALIDATION_PATTERNS:
-        v = F.regexp_extract(col(name), F.lit("(?iU)" + pattern), 0)
+        v = F.regexp_extract(col(name), "(?iU)" + pattern, 0)
         found = v != F.lit("")
         if formats is None:
             ok = found
@@ -217,14 +217,14 @@ def _month_number(name: Column) -> Column:
 def name_dates(name) -> Column:
     """Calendar-valid dates of a name, by family then left to right."""
     f1 = F.transform(_matches(name, BUSINESS_YYYYMMDD),
-                     lambda v: F.try_to_date(v, F.lit("yyyyMMdd")))
+                     lambda v: F.try_to_date(v, "yyyyMMdd"))
     f2 = F.transform(_matches(name, BUSINESS_YMD_SEP),
-                     lambda v: F.try_to_date(F.regexp_replace(v, "[_.]", "-"), F.lit("yyyy-M-d")))
+                     lambda v: F.try_to_date(F.regexp_replace(v, "[_.]", "-"), "yyyy-M-d"))
     f3 = F.transform(_matches(name, BUSINESS_MMDDYYYY),
-                     lambda v: F.try_to_date(v, F.lit("MMddyyyy")))
+                     lambda v: F.try_to_date(v, "MMddyyyy"))
     f4 = F.transform(_matches(name, BUSINESS_MMDDYY),
                      lambda v: F.try_to_date(F.concat(F.lit("20"), F.substring(v, 5, 2),
-                                                      F.substring(v, 1, 4)), F.lit("yyyyMMdd")))
+                                                      F.substring(v, 1, 4)), "yyyyMMdd"))
 
     def day_month_year(v):
         day = _int(F.regexp_extract(v, r"^(\d+)", 1))
