@@ -2,10 +2,11 @@
 lookups that match files to systems, clients and feeds.
 
 The catalog is a reference table of fixed size per deployment, so its derived
-lookups are broadcast after a size check. Files are matched through their
-folder segments (``posexplode``) with equi-joins only; the substring match
-compares every substring of at least four characters, so it is an equi-join
-too and never a nested loop over files.
+lookups are broadcast after one size check (:class:`CatalogIndex`). Files are
+matched through their folder segments (``posexplode``) with equi-joins. The
+substring match runs on distinct folder names, never on files: against the
+broadcast client keys when the catalog is proven small, else as an exact
+equi-join over all substrings of at least four characters.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filegrain.functions.names import norm_key, trim_ws
 from filegrain.functions.patterns import template_regex
-from filegrain.operators.joins import bounded, substrings
+from filegrain.operators.joins import MAX_BROADCAST_ROWS, bounded, is_small, substrings
 from filegrain.rules import Rules
 
 MIN_CONTAINS_LEN = 4
@@ -148,10 +149,38 @@ def folder_segments(files: DataFrame) -> DataFrame:
     return files.select("path", F.posexplode("dir_segs").alias("pos", "seg"))
 
 
-def match_directory(files: DataFrame, catalog: DataFrame) -> DataFrame:
+class CatalogIndex:
+    """The lookups of one catalog, with a single size check deciding whether
+    they are shipped to every task (they are never larger than the catalog)."""
+
+    def __init__(self, catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
+        self.catalog = catalog
+        self.small = is_small(catalog, max_rows)
+
+    def ship(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+    def directories(self) -> DataFrame:
+        return self.ship(directory_lookup(self.catalog))
+
+    def clients(self) -> DataFrame:
+        return self.ship(client_lookup(self.catalog))
+
+    def patterns(self) -> DataFrame:
+        rows = with_pattern_regex(self.catalog).filter(F.col("file_regex").isNotNull()).select(
+            "client_key", "file_regex",
+            trim_ws("enable_name").alias("enable"), trim_ws("client_code").alias("code"))
+        return self.ship(rows)
+
+
+def _index(catalog) -> CatalogIndex:
+    return catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
+
+
+def match_directory(files: DataFrame, catalog) -> DataFrame:
     """Per file, the outermost segment equal (trimmed, ignoring case) to a
     catalog directory: path, segment, position, system. No row without a match."""
-    lookup = bounded(directory_lookup(catalog))
+    lookup = _index(catalog).directories()
     segs = folder_segments(files).withColumn("dir_key", F.upper(trim_ws("seg")))
     hits = segs.join(lookup, "dir_key")
     best = hits.groupBy("path").agg(F.min_by(F.struct("seg", "pos", "system"), "pos").alias("m"))
@@ -159,10 +188,10 @@ def match_directory(files: DataFrame, catalog: DataFrame) -> DataFrame:
                        F.col("m.pos").cast("int").alias("position"), F.col("m.system").alias("system"))
 
 
-def match_client_exact(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_client_exact(files: DataFrame, catalog) -> DataFrame:
     """Per file, the outermost segment whose normalized key is a catalog client key:
     path, position, client_key, client (catalog spelling)."""
-    lookup = bounded(client_lookup(catalog).select("client_key", "client"))
+    lookup = _index(catalog).clients().select("client_key", "client")
     segs = folder_segments(files).withColumn("client_key", norm_key("seg"))
     hits = segs.join(lookup, "client_key")
     best = hits.groupBy("path").agg(F.min_by(F.struct("pos", "client_key", "client"), "pos").alias("m"))
@@ -170,12 +199,20 @@ def match_client_exact(files: DataFrame, catalog: DataFrame) -> DataFrame:
                        F.col("m.client_key").alias("client_key"), F.col("m.client").alias("client"))
 
 
-def contains_pairs(seg_keys: DataFrame, clients: DataFrame) -> DataFrame:
+def contains_pairs(seg_keys: DataFrame, clients: DataFrame, small_catalog: bool = False) -> DataFrame:
     """(seg_key, client_key) pairs where either contains the other, both at least
-    four characters long. Exact: every substring of the shorter side is joined
-    on equality with the longer side, so no pair is ever enumerated blindly."""
+    four characters long.
+
+    With a catalog proven small, the distinct folder keys are compared with the
+    broadcast client keys directly. Otherwise every substring of each side is
+    joined on equality with the other side, which is exact and needs no
+    nested loop.
+    """
     keys = seg_keys.filter(F.length("seg_key") >= MIN_CONTAINS_LEN)
     cks = clients.select("client_key").filter(F.length("client_key") >= MIN_CONTAINS_LEN)
+    if small_catalog:
+        cond = (F.instr(F.col("seg_key"), F.col("client_key")) > 0) | (F.instr(F.col("client_key"), F.col("seg_key")) > 0)
+        return keys.join(F.broadcast(cks), cond).select("seg_key", "client_key").distinct()
     seg_in_client = (cks.select("client_key", F.explode(substrings(F.col("client_key"), MIN_CONTAINS_LEN))
                                 .alias("seg_key"))
                      .join(keys, "seg_key"))
@@ -186,16 +223,17 @@ def contains_pairs(seg_keys: DataFrame, clients: DataFrame) -> DataFrame:
             .unionByName(client_in_seg.select("seg_key", "client_key")).distinct())
 
 
-def match_client_contains(files: DataFrame, catalog: DataFrame, exclude_exact: bool = True) -> DataFrame:
+def match_client_contains(files: DataFrame, catalog, exact: DataFrame | None = None) -> DataFrame:
     """Per file without an exact client match, the best substring match:
     longest catalog key, then outermost segment, then first catalog row."""
-    clients = client_lookup(catalog)
-    segs = folder_segments(files).withColumn("seg_key", norm_key("seg"))
-    if exclude_exact:
-        exact = match_client_exact(files, catalog).select("path")
-        segs = segs.join(exact, "path", "left_anti")
-    pairs = contains_pairs(segs.select("seg_key").distinct(), clients)
-    pairs = pairs.join(bounded(clients.select("client_key", "client", "key_ord")), "client_key")
+    index = _index(catalog)
+    clients = index.clients()
+    if exact is None:
+        exact = match_client_exact(files, index)
+    segs = folder_segments(files.join(exact.select("path"), "path", "left_anti")) \
+        .withColumn("seg_key", norm_key("seg"))
+    pairs = contains_pairs(segs.select("seg_key").distinct(), clients, index.small)
+    pairs = pairs.join(clients.select("client_key", "client", "key_ord"), "client_key")
     hits = segs.join(pairs, "seg_key")
     order = F.struct(-F.length("client_key"), F.col("pos"), F.col("key_ord"))
     best = hits.groupBy("path").agg(F.min_by(F.struct("pos", "client_key", "client"), order).alias("m"))
@@ -203,18 +241,19 @@ def match_client_contains(files: DataFrame, catalog: DataFrame, exclude_exact: b
                        F.col("m.client_key").alias("client_key"), F.col("m.client").alias("client"))
 
 
-def match_client(files: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
+def match_client(files: DataFrame, catalog, rules: Rules) -> DataFrame:
     """Per file with a catalog client: path, client_key, client, matched_by."""
-    exact = match_client_exact(files, catalog).select(
-        "path", "client_key", "client", F.lit("catalog_exact").alias("matched_by"))
+    index = _index(catalog)
+    found = match_client_exact(files, index)
+    exact = found.select("path", "client_key", "client", F.lit("catalog_exact").alias("matched_by"))
     if not rules.allow_contains:
         return exact
-    contains = match_client_contains(files, catalog).select(
+    contains = match_client_contains(files, index, found).select(
         "path", "client_key", "client", F.lit("catalog_contains").alias("matched_by"))
     return exact.unionByName(contains)
 
 
-def match_feed(matched: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_feed(matched: DataFrame, catalog) -> DataFrame:
     """Feed of each file with a catalog client.
 
     ``matched`` has path, file_name and client_key. Candidates are catalog rows
@@ -222,11 +261,9 @@ def match_feed(matched: DataFrame, catalog: DataFrame) -> DataFrame:
     client code) is kept only when exactly one distinct pair matches, else both
     are empty. Output: path, client_key, enable_name, client_code, pairs.
     """
-    patterns = with_pattern_regex(catalog).filter(F.col("file_regex").isNotNull()).select(
-        "client_key", "file_regex",
-        trim_ws("enable_name").alias("enable"), trim_ws("client_code").alias("code"))
+    patterns = _index(catalog).patterns()
     cand = (matched.select("path", "file_name", "client_key")
-            .join(bounded(patterns), "client_key")
+            .join(patterns, "client_key")
             .filter(F.expr("regexp_like(file_name, file_regex)")))
     pairs = cand.groupBy("path").agg(F.collect_set(F.struct("enable", "code")).alias("p"))
     one = F.size("p") == 1

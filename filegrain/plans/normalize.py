@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filegrain import status as S
-from filegrain.functions.names import extension
+from filegrain.functions.names import extension, is_organized_root
 from filegrain.functions.paths import content_hash
 from filegrain.operators import catalog as C
 from filegrain.operators import classify as K
 from filegrain.operators.dedup import claim_destinations, hash_owners
-from filegrain.operators.joins import bounded
 from filegrain.operators.labels import with_catalog_labels
 from filegrain.rules import Rules
 from filegrain.session import materialize
@@ -40,7 +39,17 @@ COUNTERS = ("scanned", "copied", "dup", "existed", "inflight", "old", "excluded"
 
 def run_time(listing: DataFrame) -> dt.datetime:
     """The time a pass over a listing runs: the start of the day after its newest row."""
-    newest = listing.agg(F.max("listed_at").alias("t")).first()["t"]
+    return _day_after(listing.agg(F.max("listed_at").alias("t")).first()["t"])
+
+
+def listing_facts(listing: DataFrame) -> tuple[dt.datetime, str | None]:
+    """Run time and organized root of a listing, from one pass over it."""
+    row = listing.agg(F.max("listed_at").alias("t"),
+                      F.min(F.when(is_organized_root("root"), F.col("root"))).alias("r")).first()
+    return _day_after(row["t"]), row["r"]
+
+
+def _day_after(newest) -> dt.datetime:
     if newest is None:
         return dt.datetime.now(dt.timezone.utc)
     if newest.tzinfo is None:
@@ -61,7 +70,7 @@ def hashed_source_files(listing: DataFrame, rules: Rules) -> DataFrame:
     return T.latest_per_path(rows)
 
 
-def plan_normalization(listing: DataFrame, catalog: DataFrame | None, ledger: DataFrame,
+def plan_normalization(listing: DataFrame, catalog, ledger: DataFrame,
                        rules: Rules, organized_root: str,
                        existing: DataFrame | None = None) -> DataFrame:
     """One row per source file with labels, ``action`` and ``destination``.
@@ -72,6 +81,8 @@ def plan_normalization(listing: DataFrame, catalog: DataFrame | None, ledger: Da
     SKIPPED_INFLIGHT and SKIPPED_DUP files are included so they can be counted.
     """
     files = materialize(K.prune_year_folders(hashed_source_files(listing, rules), rules))
+    if catalog is not None and not isinstance(catalog, C.CatalogIndex):
+        catalog = C.CatalogIndex(catalog)
     files = with_catalog_labels(files, catalog, rules)
     files = files.withColumns({
         "kind": K.kind_expr(rules),
@@ -170,8 +181,8 @@ class ShareTables:
         self.listing = T.read_table(spark, tables_dir, T.LISTING)
         self.catalog = reference_catalog(spark, tables_dir)
         self.ledger = T.clean_ledger(T.read_table(spark, tables_dir, T.LEDGER))
-        self.now = run_time(self.listing)
-        self.organized_root = T.organized_root_of(self.listing) or "organized"
+        self.now, root = listing_facts(self.listing)
+        self.organized_root = root or "organized"
 
 
 def reference_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,11 +60,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage of multi-step plans so that later steps, and task retries
     after a lost executor, read the written rows instead of recomputing them.
+    The plan runs once (an RDD checkpoint would run it twice), and later reads
+    get Parquet column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
