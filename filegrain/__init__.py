@@ -3,8 +3,9 @@
 Every file on a share is one row. The package plans where each file belongs
 (``plans.normalize``), registers organized files in control tables
 (``plans.registration``), applies review decisions in bulk (``plans.review``),
-renames and promotes approved files (``plans.renames``, ``plans.uploads``), and
-runs the same work continuously with Structured Streaming (``streaming``).
+renames and promotes approved files (``plans.promote``), chains all of it into
+one incremental pass (``plans.cycle``), and runs intake and review continuously
+with Structured Streaming (``streaming``).
 
 Layout:
 

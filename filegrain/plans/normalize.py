@@ -15,8 +15,10 @@ with partial aggregation followed by one join back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filegrain import status as S
@@ -26,9 +28,11 @@ from filegrain.operators import catalog as C
 from filegrain.operators import classify as K
 from filegrain.operators.dedup import claim_destinations, hash_owners
 from filegrain.operators.labels import with_catalog_labels
+from filegrain.operators.transfer import COPY, transfer
 from filegrain.rules import Rules
 from filegrain.session import materialize
 from filegrain.sources import tables as T
+from filegrain.sources.inventory import inventory_rows, write_inventory
 
 PLAN_COLUMNS = ("path", "system", "client", "enable_name", "client_code", "kind", "action",
                 "sha256", "destination")
@@ -172,6 +176,56 @@ def visible(plan: DataFrame) -> DataFrame:
     return plan.filter(~F.col("action").isin(S.SKIPPED_INFLIGHT, S.SKIPPED_DUP))
 
 
+@dataclass(frozen=True)
+class PassOutputs:
+    """Where a normalization pass records what it did. Each folder gets one
+    ``run=<scan time>`` partition per pass."""
+
+    inventory_dir: str
+    ledger_dir: str
+    counters_dir: str
+
+
+def run_id(scan_time: dt.datetime) -> str:
+    return scan_time.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
+def _write_run(df: DataFrame, folder: str, run: str) -> None:
+    """Replace one run's partition of a Parquet folder, leaving other runs alone."""
+    (df.withColumn("run", F.lit(run)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(folder))
+
+
+def run_normalization(plan: DataFrame, outputs: PassOutputs, scan_time: dt.datetime,
+                      locate: Callable[[str], Column] | None = None) -> DataFrame:
+    """Carry out a planned pass: copy, record and count.
+
+    The plan is written once and every effect reads the written rows. COPIED
+    files are copied from their source path to their destination (sources are
+    only read; a destination holding other bytes is never replaced). The
+    inventory CSV, the hashes of files whose copy completed and the nine
+    counters are written to this run's partition of their folders, so rerunning
+    a pass that stopped repeats nothing that finished and duplicates nothing.
+    ``locate`` maps a path column to the path the executors open (identity by
+    default). Returns the plan with the copy outcome and error of each file.
+    """
+    loc = locate or F.col
+    plan = materialize(plan, "normalize-plan")
+    run = run_id(scan_time)
+    copies = plan.filter(F.col("action") == S.COPIED).select(
+        F.col("path").alias("key"), loc("path").alias("source"), loc("destination").alias("target"),
+        F.col("sha256").alias("expected_sha256"))
+    outcomes = materialize(transfer(copies, COPY, overwrite=False), "normalize-copies").select(
+        F.col("key").alias("path"), F.col("outcome").alias("copy_outcome"), F.col("error").alias("copy_error"))
+    write_inventory(inventory_rows(plan, scan_time), outputs.inventory_dir, run)
+    copied = (plan.join(outcomes.filter(F.col("copy_outcome") == "DONE"), "path", "left_semi")
+              .select("sha256").distinct())
+    _write_run(copied, outputs.ledger_dir, run)
+    _write_run(scan_summary(plan).withColumn("scan_time", F.lit(scan_time).cast("timestamp")),
+               outputs.counters_dir, run)
+    return plan.join(outcomes, "path", "left")
+
+
 # ---------------------------------------------------------------- jobs over stored tables
 
 class ShareTables:
