@@ -253,6 +253,82 @@ def match_client(files: DataFrame, catalog, rules: Rules) -> DataFrame:
     return exact.unionByName(contains)
 
 
+def segment_info(names: DataFrame, catalog, allow_contains: bool = True) -> DataFrame:
+    """What the catalog says about each distinct folder name ``seg``.
+
+    Columns: dir_system (catalog directory equal to the trimmed, upper-cased
+    name), exact_key and exact_client (catalog client whose key is the
+    normalized name), and, for names that are no client key, the best substring
+    match by longest key, then first catalog row: cont_len, cont_ord, cont_key,
+    cont_client. Each client match carries that client's system. Names the
+    catalog says nothing about are left out.
+    """
+    index = _index(catalog)
+    clients = index.clients()
+    keyed = names.select("seg", F.upper(trim_ws("seg")).alias("dir_key"), norm_key("seg").alias("seg_key"))
+    info = (keyed.join(index.directories().withColumnRenamed("system", "dir_system"), "dir_key", "left")
+            .join(clients.select(F.col("client_key").alias("seg_key"), F.col("client").alias("exact_client"),
+                                 F.col("client_system").alias("exact_system"),
+                                 F.col("client_key").alias("exact_key")), "seg_key", "left"))
+    if allow_contains:
+        loose = info.filter(F.col("exact_key").isNull()).select("seg_key").distinct()
+        pairs = contains_pairs(loose, clients, index.small).join(
+            clients.select("client_key", "client", "client_system", "key_ord"), "client_key")
+        best = pairs.groupBy("seg_key").agg(F.min(F.struct(
+            (-F.length("client_key")).alias("neg_len"), F.col("key_ord"), F.col("client_key"),
+            F.col("client"), F.col("client_system"))).alias("b"))
+        info = info.join(best, "seg_key", "left")
+    else:
+        info = info.withColumn("b", F.lit(None).cast(
+            "struct<neg_len:int,key_ord:long,client_key:string,client:string,client_system:string>"))
+    info = info.filter(F.col("dir_system").isNotNull() | F.col("exact_key").isNotNull() | F.col("b").isNotNull())
+    return info.select("seg", "dir_system", "exact_key", "exact_client", "exact_system",
+                       F.col("b.neg_len").alias("cont_neg_len"), F.col("b.key_ord").alias("cont_ord"),
+                       F.col("b.client_key").alias("cont_key"), F.col("b.client").alias("cont_client"),
+                       F.col("b.client_system").alias("cont_system"))
+
+
+def segment_matches(files: DataFrame, catalog, allow_contains: bool = True) -> DataFrame:
+    """All catalog matches of each file in one pass over its folder segments.
+
+    The segments are exploded once; the catalog is consulted per distinct
+    folder name (a name shared by a third of all files is one row after the
+    map-side distinct), and one aggregate per path picks the outermost
+    directory, the outermost exact client, and, for files with no exact
+    client, the substring match with the longest key, then the outermost
+    segment, then the first catalog row. Same results as
+    :func:`match_directory`, :func:`match_client_exact` and
+    :func:`match_client_contains` together.
+
+    Output: path, dir_system, client_key, catalog_client, client_system,
+    matched_by (catalog_exact or catalog_contains); only files with a match.
+    """
+    index = _index(catalog)
+    segs = folder_segments(files)
+    info = segment_info(segs.select("seg").distinct(), index, allow_contains)
+    # The name table grows with the share, so adaptive execution decides at run
+    # time whether to broadcast it; a hot name is split by skew-join handling.
+    hits = segs.join(info, "seg")
+    pos = F.col("pos")
+    best = hits.groupBy("path").agg(
+        F.min(F.when(F.col("dir_system").isNotNull(), F.struct(pos, F.col("dir_system").alias("v"))))
+        .alias("d"),
+        F.min(F.when(F.col("exact_key").isNotNull(), F.struct(
+            pos, F.col("exact_key").alias("k"), F.col("exact_client").alias("c"),
+            F.col("exact_system").alias("s")))).alias("e"),
+        F.min(F.when(F.col("cont_key").isNotNull(), F.struct(
+            F.col("cont_neg_len"), pos, F.col("cont_ord"), F.col("cont_key").alias("k"),
+            F.col("cont_client").alias("c"), F.col("cont_system").alias("s")))).alias("x"))
+    exact = F.col("e").isNotNull()
+    return best.select(
+        "path", F.col("d.v").alias("dir_system"),
+        F.when(exact, F.col("e.k")).otherwise(F.col("x.k")).alias("client_key"),
+        F.when(exact, F.col("e.c")).otherwise(F.col("x.c")).alias("catalog_client"),
+        F.when(exact, F.col("e.s")).otherwise(F.col("x.s")).alias("client_system"),
+        F.when(exact, F.lit("catalog_exact")).when(F.col("x").isNotNull(), F.lit("catalog_contains"))
+        .alias("matched_by"))
+
+
 def match_feed(matched: DataFrame, catalog) -> DataFrame:
     """Feed of each file with a catalog client.
 

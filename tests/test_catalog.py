@@ -80,3 +80,21 @@ def test_directory_match(spark, catalog):
     f = files(spark, (["south", "Birch"], "x.dat"), (["nowhere"], "y.dat"))
     got = C.match_directory(f, catalog).collect()
     assert [(r["segment"], r["system"]) for r in got] == [("south", "MCD2")]
+
+
+def test_segment_matches_agree_with_single_matches(spark, catalog):
+    f = files(spark, (["x", "alder"], "a.txt"), (["Alder Clinic East"], "b.txt"), (["Elm Street"], "c.txt"),
+              (["south", "Birch"], "x.dat"), (["nowhere"], "y.dat"), (["north", "Alder Clinic West", "Birch"], "z"),
+              (["Alder Clinic Birch East"], "t.txt"), ([], "root.txt"))
+    got = {r["path"]: r for r in C.segment_matches(f, catalog).collect()}
+    dirs = {r["path"]: r["system"] for r in C.match_directory(f, catalog).collect()}
+    clients = {r["path"]: (r["client_key"], r["client"], r["matched_by"])
+               for r in C.match_client(f, catalog, Rules()).collect()}
+    assert {p for p, r in got.items() if r["dir_system"]} == set(dirs)
+    assert all(got[p]["dir_system"] == s for p, s in dirs.items())
+    assert {p for p, r in got.items() if r["client_key"]} == set(clients)
+    assert all((got[p]["client_key"], got[p]["catalog_client"], got[p]["matched_by"]) == c
+               for p, c in clients.items())
+    assert got["/s/north/Alder Clinic West/Birch/z"]["client_key"] == "BIRCH"
+    assert got["/s/Alder Clinic Birch East/t.txt"]["client_key"] == "ALDER CLINIC"
+    assert "/s/nowhere/y.dat" not in got and "/s//root.txt" not in got
