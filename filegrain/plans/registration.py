@@ -203,3 +203,12 @@ def with_date_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detail with the substring proving its original name carries a date."""
     details = T.read_table(spark, tables_dir, T.DETAILS)
     return details.select("detail_id", dates.date_pattern("original_file_name").alias("date_pattern"))
+
+
+# The same result in plain SQL over the stored tables, one view per table.
+TABLE_COUNTS_SQL = """
+SELECT 'HEADERS' AS table_name, count(*) AS row_count FROM client_headers
+UNION ALL SELECT 'FOLDERS', count(*) FROM month_folders
+UNION ALL SELECT 'DETAILS', count(*) FROM file_details
+UNION ALL SELECT 'ACTIVITY', count(*) FROM audit_activity
+"""

@@ -146,7 +146,8 @@ def route_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The detail table with reviewer renames patched in (name and updater)."""
+    """Reviewer renames patched into the detail table: one row per detail row with
+    its key, the patched name and updater, and its file status."""
     t = ReviewTables(spark, tables_dir)
     known = t.details.select("detail_id").distinct()
     renames = (V.distinct_decisions(t.decisions).filter(F.col("action") == "RENAME")
@@ -154,7 +155,8 @@ def patch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                .groupBy("detail_id").agg(F.max_by(F.struct("new_name", "decided_by"), "seq").alias("c"))
                .select("detail_id", F.col("c.new_name").alias("current_file_name"),
                        F.col("c.decided_by").alias("updated_by")))
-    return V.patch_records(t.details, renames, "detail_id", ["current_file_name", "updated_by"])
+    patched = V.patch_records(t.details, renames, "detail_id", ["current_file_name", "updated_by"])
+    return patched.select("detail_id", "current_file_name", "updated_by", "file_status")
 
 
 def review_events(decisions: DataFrame, folded: DataFrame, folders: DataFrame) -> DataFrame:
@@ -197,3 +199,91 @@ def log_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
     folded = V.fold_decisions(t.details, t.decisions)
     return review_events(t.decisions, folded, t.folders).drop("process_name")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over the stored tables, one view per table; the
+# tests compare each job with its statement.
+
+APPROVAL_COUNTS_SQL = """
+SELECT folder_id,
+       count(*) FILTER (WHERE approval_status = 'PENDING') AS pending,
+       count(*) FILTER (WHERE approval_status = 'APPROVED') AS approved,
+       count(*) FILTER (WHERE approval_status = 'REJECTED') AS rejected,
+       count(*) FILTER (WHERE approval_status = 'RENAME_REQUIRED') AS rename_required,
+       count(*) FILTER (WHERE file_status = 'AUTO_REJECTED') AS auto_rejected
+FROM file_details
+GROUP BY folder_id
+"""
+
+LIST_CLIENTS_SQL = """
+SELECT h.header_id, h.client_code, h.client_name, h.source_system, c.client_id,
+       CAST(row_number() OVER (ORDER BY h.client_name NULLS LAST, h.header_id, c.client_id) AS INTEGER)
+           AS position
+FROM client_headers h
+JOIN client_config c ON h.client_code = c.display_name
+WHERE h.active_flag = 'Y'
+"""
+
+CLIENT_LOAD_STATUS_SQL = """
+SELECT n.display_name, coalesce(x.loads, 0) > 0 AS fully_loaded, coalesce(x.loads, 0) AS completed_loads
+FROM (SELECT DISTINCT display_name FROM client_config) n
+LEFT JOIN (SELECT c.display_name, count(*) AS loads
+           FROM client_config c JOIN landing_loads l ON l.client_id = c.client_id
+           WHERE l.status = 'COMPLETE'
+           GROUP BY c.display_name) x
+       ON x.display_name = n.display_name
+"""
+
+LIST_FOLDERS_SQL = """
+SELECT f.header_id, f.folder_id, f.year_month, f.folder_status,
+       CAST(row_number() OVER (PARTITION BY f.header_id ORDER BY f.year_month DESC, f.folder_id DESC) AS INTEGER)
+           AS position
+FROM month_folders f
+WHERE f.active_flag = 'Y' AND f.header_id IN (SELECT header_id FROM client_headers)
+"""
+
+REVIEW_BUCKETS_SQL = """
+SELECT detail_id,
+       coalesce(approval_status = 'PENDING', false) AS pending,
+       coalesce(approval_status = 'RENAME_REQUIRED', false) AS rename_required,
+       coalesce(file_status = 'AUTO_REJECTED', false) AS auto_rejected,
+       coalesce(approval_status IN ('APPROVED', 'REJECTED') AND file_status <> 'AUTO_REJECTED', false) AS done
+FROM file_details
+"""
+
+LIST_FILES_SQL = """
+SELECT folder_id, detail_id,
+       CAST(row_number() OVER (PARTITION BY folder_id
+                               ORDER BY approval_status NULLS LAST, original_file_name NULLS LAST, detail_id)
+            AS INTEGER) AS position,
+       original_file_name, current_file_name, file_extension, file_size_kb, file_status, approval_status,
+       rename_status, validation_message, rejection_reason, current_path
+FROM file_details
+"""
+
+ACTIVITY_BY_FOLDER_SQL = """
+WITH events AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activity_id) AS copy FROM audit_activity)
+    WHERE copy = 1
+), links AS (
+    SELECT activity_id, folder_id FROM events WHERE folder_id IS NOT NULL AND folder_id <> 0
+    UNION
+    SELECT e.activity_id, d.folder_id
+    FROM events e JOIN file_details d ON d.detail_id = e.detail_id
+    WHERE e.detail_id <> 0 AND d.folder_id IS NOT NULL AND d.folder_id <> 0
+)
+SELECT l.folder_id, e.activity_id, e.activity_type, e.activity_message, d.original_file_name, e.executed_time
+FROM links l
+JOIN events e ON e.activity_id = l.activity_id
+LEFT JOIN file_details d ON d.detail_id = e.detail_id AND e.detail_id <> 0
+"""
+
+RECENT_ACTIVITY_SQL = f"""
+SELECT folder_id, activity_id, rank FROM (
+    SELECT folder_id, activity_id,
+           CAST(row_number() OVER (PARTITION BY folder_id ORDER BY executed_time DESC NULLS LAST, activity_id DESC)
+                AS INTEGER) AS rank
+    FROM ({ACTIVITY_BY_FOLDER_SQL}) a
+) WHERE rank <= 100
+"""
