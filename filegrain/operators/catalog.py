@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filegrain.functions.names import norm_key, trim_ws
 from filegrain.functions.patterns import template_regex
+from filegrain.operators.ranking import global_position
 from filegrain.operators.joins import MAX_BROADCAST_ROWS, bounded, is_small, substrings
 from filegrain.rules import Rules
 
@@ -95,9 +96,8 @@ def build_catalog(sheet_rows: DataFrame, rules: Rules | None = None) -> DataFram
         _cell(cells, F.col("c_file")).alias("file_pattern"),
     ).withColumn("client_key", norm_key("client_folder"))
     out = out.filter(F.col("system").isNotNull() & (F.col("client_key") != ""))
-    # The catalog is a reference table of bounded size, so one ordered window is cheap.
-    ordered = out.withColumn(
-        "ord", F.row_number().over(Window.orderBy("workbook", "sheet_idx", "row_idx")).cast("long"))
+    ordered = global_position(out, ["workbook", "sheet_idx", "row_idx"], "ord").withColumn(
+        "ord", F.col("ord").cast("long"))
     return ordered.select("ord", "system", "directory", "client_folder", "client_key",
                           "enable_name", "client_code", "file_pattern")
 

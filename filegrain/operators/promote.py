@@ -17,6 +17,7 @@ from filegrain import status as S
 from filegrain.functions.dates import business_date
 from filegrain.functions.names import is_blank, parent_folder
 from filegrain.functions.paths import archive_path, stage_parts
+from filegrain.operators.ranking import global_position
 
 ERR_QUARANTINE_EMPTY = "Quarantine path is empty"
 ERR_QUARANTINE_MISSING = "Quarantine file not found"
@@ -135,7 +136,7 @@ def upload_queue(details: DataFrame, listed: DataFrame) -> DataFrame:
              .when(F.col("_size") == 0, F.lit(ERR_FILE_EMPTY))
              .when(is_blank("current_file_name"), F.lit(ERR_NAME_EMPTY)))
     out = j.withColumn("error", error).drop("_p", "_size")
-    return out.withColumn("position", F.row_number().over(Window.orderBy("detail_id")))
+    return global_position(out, ["detail_id"])
 
 
 def with_stage_path(details: DataFrame, stage_root: str) -> DataFrame:

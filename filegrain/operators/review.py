@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filegrain import status as S
+from filegrain.operators.ranking import global_position, position_within
 from filegrain.functions.names import is_blank, trim_ws
 
 def review_order() -> list[Column]:
@@ -75,9 +76,9 @@ def folder_clients(folders: DataFrame, headers: DataFrame, load_status: DataFram
 
 
 def review_positions(details: DataFrame) -> DataFrame:
-    """Adds ``position`` from 1 within each folder in review order."""
-    w = Window.partitionBy("folder_id").orderBy(*review_order())
-    return details.withColumn("position", F.row_number().over(w))
+    """Adds ``position`` from 1 within each folder in review order (a folder
+    holding a third of all files is still spread over many tasks)."""
+    return position_within(details, ["folder_id"], review_order())
 
 
 def onboarding_gate(details: DataFrame, folder_info: DataFrame) -> DataFrame:
@@ -116,10 +117,8 @@ def list_clients(headers: DataFrame, clients: DataFrame) -> DataFrame:
     pairs = (headers.filter(F.col("active_flag") == "Y")
              .join(clients.select("client_id", "display_name"),
                    F.col("client_code") == F.col("display_name")))
-    # One ranking over the configured clients: a small, bounded result.
-    w = Window.orderBy(F.asc_nulls_last("client_name"), "header_id", "client_id")
-    return pairs.select("header_id", "client_code", "client_name", "source_system", "client_id",
-                        F.row_number().over(w).alias("position"))
+    out = pairs.select("header_id", "client_code", "client_name", "source_system", "client_id")
+    return global_position(out, [F.asc_nulls_last("client_name"), "header_id", "client_id"])
 
 
 def activity_by_folder(activity: DataFrame, details: DataFrame) -> DataFrame:
