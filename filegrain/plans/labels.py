@@ -149,3 +149,37 @@ def dedup_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = T.latest_per_path(rows).filter(F.col("sha256").isNotNull()).select("path", "sha256")
     ledger = T.clean_ledger(T.read_table(spark, tables_dir, T.LEDGER))
     return dedup_op(files, ledger).select("path", "sha256", "status", "winner_path")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over the stored tables, one view per table.
+
+HASH_FILES_SQL = """
+SELECT path, listed_at, upper(sha256(content)) AS sha256, content IS NULL AS read_error
+FROM share_listing
+"""
+
+DEDUP_CONTENT_SQL = """
+WITH latest AS (
+    SELECT path, content FROM (
+        SELECT path, content,
+               row_number() OVER (PARTITION BY path
+                                  ORDER BY listed_at DESC, mtime DESC, content IS NOT NULL DESC) AS newest
+        FROM share_listing
+        WHERE NOT regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
+    ) WHERE newest = 1 AND content IS NOT NULL
+), hashed AS (
+    SELECT path, upper(sha256(content)) AS sha256 FROM latest
+), ledger AS (
+    SELECT DISTINCT upper(trim(sha256)) AS sha256 FROM hash_ledger WHERE trim(sha256) <> ''
+), winners AS (
+    SELECT sha256, min(path) AS winner FROM hashed WHERE sha256 NOT IN (SELECT sha256 FROM ledger) GROUP BY sha256
+)
+SELECT h.path, h.sha256,
+       CASE WHEN l.sha256 IS NOT NULL THEN 'LEDGER' WHEN h.path = w.winner THEN 'WINNER' ELSE 'DUPLICATE' END
+           AS status,
+       CASE WHEN l.sha256 IS NULL AND h.path <> w.winner THEN w.winner END AS winner_path
+FROM hashed h
+LEFT JOIN ledger l ON l.sha256 = h.sha256
+LEFT JOIN winners w ON w.sha256 = h.sha256
+"""

@@ -287,3 +287,48 @@ SELECT folder_id, activity_id, rank FROM (
     FROM ({ACTIVITY_BY_FOLDER_SQL}) a
 ) WHERE rank <= 100
 """
+
+_DECISIONS = """
+decisions AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS copy FROM review_decisions) WHERE copy = 1
+)"""
+
+APPROVE_FILES_SQL = f"""
+WITH {_DECISIONS}, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE action = 'APPROVE' AND detail_id IN (SELECT detail_id FROM file_details)
+    ) WHERE newest = 1
+)
+SELECT f.detail_id, 'APPROVED' AS file_status, 'APPROVED' AS approval_status,
+       d.decided_by AS approved_by, d.decided_at AS approved_date
+FROM file_details f JOIN latest d ON d.detail_id = f.detail_id
+WHERE f.file_status IS DISTINCT FROM 'AUTO_REJECTED'
+"""
+
+REJECT_FILES_SQL = f"""
+WITH {_DECISIONS}, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE action = 'REJECT' AND detail_id IN (SELECT detail_id FROM file_details)
+    ) WHERE newest = 1
+)
+SELECT f.detail_id, 'REJECTED' AS file_status, 'REJECTED' AS approval_status,
+       'NOT_REQUIRED' AS ingestion_status, d.decided_by AS rejected_by,
+       CASE WHEN d.reason IS NULL OR d.reason = '' THEN 'Rejected by SME' ELSE d.reason END AS rejection_reason
+FROM file_details f JOIN latest d ON d.detail_id = f.detail_id
+WHERE f.file_status IS DISTINCT FROM 'AUTO_REJECTED'
+"""
+
+APPROVE_FOLDERS_SQL = f"""
+WITH {_DECISIONS}, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY folder_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE action = 'APPROVE' AND detail_id IS NULL
+    ) WHERE newest = 1
+)
+SELECT f.detail_id, f.folder_id, 'APPROVED' AS file_status, 'APPROVED' AS approval_status,
+       d.decided_by AS approved_by, d.decided_at AS approved_date
+FROM file_details f JOIN latest d ON d.folder_id = f.folder_id
+WHERE f.file_status IS NULL OR f.file_status NOT IN ('APPROVED', 'REJECTED', 'AUTO_REJECTED')
+"""

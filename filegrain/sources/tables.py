@@ -53,13 +53,19 @@ def latest_per_path(rows: DataFrame, order_cols=("listed_at", "mtime"),
                     key: str = "path") -> DataFrame:
     """One row per ``key``: the one with the greatest ``order_cols`` (in order).
 
-    ``max_by`` over a struct keeps the whole winning row; partial aggregation
-    collapses repeated paths before the shuffle.
+    Among equally new rows a readable one wins (a ``readable`` flag, else
+    non-null ``content`` or ``sha256``, when the rows carry one). ``max_by``
+    over a struct keeps the whole winning row; partial aggregation collapses
+    repeated paths before the shuffle.
     """
     value_cols = [c for c in rows.columns if c != key]
-    order = F.struct(*[F.col(c) for c in order_cols])
+    order = [F.col(c) for c in order_cols]
+    for flag in ("readable", "content", "sha256"):
+        if flag in rows.columns:
+            order.append(F.col(flag) if flag == "readable" else F.col(flag).isNotNull())
+            break
     picked = rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("_row"))
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order)).alias("_row"))
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in value_cols])
 
 
