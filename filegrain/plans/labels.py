@@ -183,3 +183,28 @@ FROM hashed h
 LEFT JOIN ledger l ON l.sha256 = h.sha256
 LEFT JOIN winners w ON w.sha256 = h.sha256
 """
+
+_SOURCE_FILES = """
+source_files AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, mtime DESC) AS newest
+        FROM share_listing WHERE NOT regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
+    ) WHERE newest = 1
+)"""
+
+FLAG_INFLIGHT_SQL = f"""
+WITH {_SOURCE_FILES}
+SELECT path,
+       coalesce(list_has_any(list_transform(dir_segs, lambda s: lower(s)),
+                             ['to process', '2 process', 'in process', 'in-process', 'inflight', 'working', 'temp']),
+                false) AS inflight
+FROM source_files
+"""
+
+FLAG_EXTENSION_SQL = f"""
+WITH {_SOURCE_FILES}
+SELECT path, regexp_extract(file_name, '(\\.[^.]+)$', 1) AS extension,
+       lower(regexp_extract(file_name, '(\\.[^.]+)$', 1))
+           IN ('.txt', '.csv', '.dat', '.pde', '.prn', '.xlsx', '.xls', '.zip', '.fixed', '.asc') AS allowed
+FROM source_files
+"""

@@ -212,3 +212,22 @@ UNION ALL SELECT 'FOLDERS', count(*) FROM month_folders
 UNION ALL SELECT 'DETAILS', count(*) FROM file_details
 UNION ALL SELECT 'ACTIVITY', count(*) FROM audit_activity
 """
+
+SCAN_ORGANIZED_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, mtime DESC) AS newest
+        FROM share_listing WHERE regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
+    ) WHERE newest = 1 AND len(dir_segs) = 3
+)
+SELECT path, dir_segs[1] AS system, dir_segs[2] AS client, dir_segs[3] AS month,
+       rtrim(root, '/\\\\') || '/' || dir_segs[1] || '/' || dir_segs[2] || '/' || dir_segs[3] AS folder_path,
+       rtrim(root, '/\\\\') || '/' || dir_segs[1] AS parent_path, file_name, size_bytes
+FROM latest
+"""
+
+WITH_FOLDER_IDENTITY_SQL = f"""
+SELECT DISTINCT folder_path, replace(upper(trim(client)), ' ', '_') AS client_code, system AS source_system,
+       parent_path AS root_folder, month AS year_month, lower(sha256(upper(trim(folder_path)))) AS folder_hash
+FROM ({SCAN_ORGANIZED_SQL}) s
+"""

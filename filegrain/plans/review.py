@@ -332,3 +332,69 @@ SELECT f.detail_id, f.folder_id, 'APPROVED' AS file_status, 'APPROVED' AS approv
 FROM file_details f JOIN latest d ON d.folder_id = f.folder_id
 WHERE f.file_status IS NULL OR f.file_status NOT IN ('APPROVED', 'REJECTED', 'AUTO_REJECTED')
 """
+
+REJECT_FOLDERS_SQL = f"""
+WITH {_DECISIONS}, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY folder_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE action = 'REJECT' AND detail_id IS NULL
+    ) WHERE newest = 1
+)
+SELECT f.detail_id, 'REJECTED' AS file_status, 'REJECTED' AS approval_status,
+       'NOT_REQUIRED' AS ingestion_status, d.decided_by AS rejected_by,
+       CASE WHEN d.reason IS NULL OR d.reason = '' THEN 'Bulk rejected by SME' ELSE d.reason END AS rejection_reason
+FROM file_details f JOIN latest d ON d.folder_id = f.folder_id
+WHERE f.file_status IS NULL OR f.file_status NOT IN ('APPROVED', 'REJECTED', 'AUTO_REJECTED')
+"""
+
+REQUEST_RENAMES_SQL = f"""
+WITH {_DECISIONS}, named AS (
+    SELECT *, trim(new_name) AS name FROM decisions
+    WHERE action = 'RENAME' AND detail_id IN (SELECT detail_id FROM file_details)
+      AND coalesce(trim(new_name), '') <> ''
+), latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY seq DESC) AS newest FROM named)
+    WHERE newest = 1
+)
+SELECT f.detail_id, d.name AS current_file_name, 'APPROVED' AS approval_status, 'READY' AS rename_status,
+       f.file_status, d.decided_by AS renamed_by
+FROM file_details f JOIN latest d ON d.detail_id = f.detail_id
+"""
+
+REFRESH_FOLDERS_SQL = f"""
+WITH {_DECISIONS}, top AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY folder_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE folder_id IN (SELECT folder_id FROM month_folders)
+    ) WHERE newest = 1
+), counts AS (
+    SELECT folder_id,
+           count(*) FILTER (WHERE approval_status = 'APPROVED') AS approved,
+           count(*) FILTER (WHERE approval_status = 'REJECTED') AS rejected
+    FROM file_details GROUP BY folder_id
+)
+SELECT t.folder_id,
+       CASE WHEN t.detail_id IS NULL AND t.action = 'APPROVE' THEN 'APPROVED'
+            WHEN t.detail_id IS NULL AND t.action = 'REJECT' THEN 'REJECTED'
+            ELSE 'IN_REVIEW' END AS folder_status,
+       coalesce(c.approved, 0) AS approved_files, coalesce(c.rejected, 0) AS rejected_files,
+       t.decided_by AS approved_by, t.decided_by AS updated_by
+FROM top t LEFT JOIN counts c ON c.folder_id = t.folder_id
+"""
+
+REFRESH_HEADERS_SQL = f"""
+WITH {_DECISIONS}, touched AS (
+    SELECT m.header_id, arg_max(d.decided_by, d.seq) AS updated_by
+    FROM decisions d JOIN month_folders m ON m.folder_id = d.folder_id
+    GROUP BY m.header_id
+), folders AS (
+    SELECT header_id, count(*) AS n FROM month_folders WHERE active_flag = 'Y' GROUP BY header_id
+), files AS (
+    SELECT m.header_id, count(*) AS n FROM file_details f JOIN month_folders m ON m.folder_id = f.folder_id
+    GROUP BY m.header_id
+)
+SELECT t.header_id, coalesce(fo.n, 0) AS total_folder_count, coalesce(fi.n, 0) AS total_file_count, t.updated_by
+FROM touched t
+LEFT JOIN folders fo ON fo.header_id = t.header_id
+LEFT JOIN files fi ON fi.header_id = t.header_id
+"""
