@@ -208,3 +208,31 @@ SELECT path, regexp_extract(file_name, '(\\.[^.]+)$', 1) AS extension,
            IN ('.txt', '.csv', '.dat', '.pde', '.prn', '.xlsx', '.xls', '.zip', '.fixed', '.asc') AS allowed
 FROM source_files
 """
+
+CLASSIFY_KIND_SQL = f"""
+WITH {_SOURCE_FILES}, named AS (
+    SELECT path, lower(file_name) AS name, lower(regexp_extract(file_name, '\\.([^.]+)$', 1)) AS ext
+    FROM source_files
+)
+SELECT path,
+       CASE WHEN len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response',
+                                  'confirm', 'receipt', 'result'], lambda m: contains(name, m))) > 0
+                THEN 'OUTPUT_CANDIDATE'
+            WHEN ext IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
+                 AND len(list_filter(regexp_extract_all(name, '[0-9]+'), lambda r: len(r) IN (6, 8))) > 0
+                THEN 'INPUT_CANDIDATE'
+            WHEN ext IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
+                THEN 'INPUT_MAYBE'
+            ELSE 'UNKNOWN' END AS kind
+FROM named
+"""
+
+FLAG_EXCLUDED_SQL = f"""
+WITH {_SOURCE_FILES}
+SELECT path,
+       len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response', 'confirm',
+                        'receipt', 'result', 'import'], lambda m: contains(lower(file_name), m))) > 0
+       OR len(list_filter(['ack.txt', '_ack.txt', 'msg', 'zip', 'gz'],
+                          lambda p: contains(lower(file_name), p))) > 0 AS excluded
+FROM source_files
+"""
