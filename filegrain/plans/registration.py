@@ -25,10 +25,13 @@ from filegrain.sources import tables as T
 
 
 def organized_hashed(listing: DataFrame) -> DataFrame:
-    """Newest row per organized path with its content hash (bytes hashed in the scan stage)."""
+    """Newest row per organized path with its content hash (bytes hashed in the
+    scan stage). A listing may carry a ``sha256`` already known for rows without
+    bytes, such as files a pass has just copied and verified."""
+    known = F.upper(F.col("sha256")) if "sha256" in listing.columns else F.lit(None).cast("string")
     rows = T.organized_rows(listing).select(
-        *T.LISTING_COLUMNS, F.col("content").isNotNull().alias("readable"),
-        content_hash("content").alias("sha256"))
+        *T.LISTING_COLUMNS, (F.col("content").isNotNull() | known.isNotNull()).alias("readable"),
+        F.coalesce(content_hash("content"), known).alias("sha256"))
     return T.latest_per_path(rows)
 
 
