@@ -398,3 +398,52 @@ FROM touched t
 LEFT JOIN folders fo ON fo.header_id = t.header_id
 LEFT JOIN files fi ON fi.header_id = t.header_id
 """
+
+_LOADED_FOLDERS = """
+loaded_names AS (
+    SELECT DISTINCT c.display_name FROM client_config c JOIN landing_loads l ON l.client_id = c.client_id
+    WHERE l.status = 'COMPLETE'
+), folder_clients AS (
+    SELECT f.folder_id, coalesce(h.client_code IN (SELECT display_name FROM loaded_names), false) AS loaded
+    FROM month_folders f JOIN client_headers h ON h.header_id = f.header_id
+)"""
+
+ONBOARDING_GATE_SQL = f"""
+WITH {_LOADED_FOLDERS}, ranked AS (
+    SELECT d.detail_id, d.folder_id, c.loaded,
+           row_number() OVER (PARTITION BY d.folder_id
+                              ORDER BY d.approval_status NULLS LAST, d.original_file_name NULLS LAST, d.detail_id)
+               AS position
+    FROM file_details d JOIN folder_clients c ON c.folder_id = d.folder_id
+)
+SELECT detail_id, folder_id, NOT loaded AS gated FROM ranked WHERE loaded OR position = 1
+"""
+
+ROUTE_SELECTIONS_SQL = f"""
+WITH {_LOADED_FOLDERS}, selections AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS copy FROM review_selections) WHERE copy = 1
+), picked AS (
+    SELECT DISTINCT seq, unnest(detail_ids) AS detail_id FROM selections
+), pending AS (
+    SELECT folder_id, detail_id FROM file_details WHERE approval_status = 'PENDING'
+), pending_count AS (
+    SELECT folder_id, count(DISTINCT detail_id) AS n FROM pending GROUP BY folder_id
+), covered AS (
+    SELECT s.seq, count(DISTINCT p.detail_id) AS n
+    FROM selections s JOIN picked i ON i.seq = s.seq
+    JOIN pending p ON p.folder_id = s.folder_id AND p.detail_id = i.detail_id
+    GROUP BY s.seq
+), whole AS (
+    SELECT s.seq FROM selections s
+    JOIN pending_count n ON n.folder_id = s.folder_id
+    JOIN covered c ON c.seq = s.seq
+    JOIN folder_clients f ON f.folder_id = s.folder_id
+    WHERE s.action IN ('APPROVE', 'REJECT') AND n.n > 0 AND c.n = n.n AND f.loaded
+)
+SELECT seq, action, folder_id, CAST(NULL AS BIGINT) AS detail_id, new_name, reason, decided_by, decided_at
+FROM selections WHERE seq IN (SELECT seq FROM whole)
+UNION ALL
+SELECT s.seq, s.action, s.folder_id, i.detail_id, s.new_name, s.reason, s.decided_by, s.decided_at
+FROM selections s JOIN picked i ON i.seq = s.seq
+WHERE s.seq NOT IN (SELECT seq FROM whole) AND i.detail_id IS NOT NULL
+"""
