@@ -234,3 +234,18 @@ SELECT DISTINCT folder_path, replace(upper(trim(client)), ' ', '_') AS client_co
        parent_path AS root_folder, month AS year_month, lower(sha256(upper(trim(folder_path)))) AS folder_hash
 FROM ({SCAN_ORGANIZED_SQL}) s
 """
+
+WITH_ZONE_PATHS_SQL = """
+WITH rooted AS (
+    SELECT detail_id, original_path,
+           regexp_extract(original_path, '(?i)^(.*?[/\\\\]organized)([/\\\\]|$)', 1) AS root
+    FROM file_details
+)
+SELECT detail_id,
+       CASE WHEN root <> '' THEN left(root, length(root) - 9) || 'quarantine' || substr(original_path, length(root) + 1)
+            END AS quarantine_target,
+       CASE WHEN root <> '' THEN left(root, length(root) - 9) || 'archive' || substr(original_path, length(root) + 1)
+            END AS archive_target,
+       CASE WHEN root IS NULL OR root = '' THEN 'Path outside organized root' END AS error
+FROM rooted
+"""
