@@ -236,3 +236,99 @@ SELECT path,
                           lambda p: contains(lower(file_name), p))) > 0 AS excluded
 FROM source_files
 """
+
+_CATALOG = """
+sheet_rows AS (
+    SELECT * FROM (
+        SELECT workbook, sheet_idx, row_idx, cells,
+               row_number() OVER (PARTITION BY workbook, sheet_idx, row_idx) AS copy,
+               row_number() OVER (PARTITION BY workbook, sheet_idx ORDER BY row_idx) AS rank
+        FROM catalog_sheets
+    ) WHERE copy = 1
+), headers AS (
+    SELECT workbook, sheet_idx, arg_min(cells, row_idx) AS h, min(row_idx) AS header_row
+    FROM sheet_rows
+    WHERE rank <= 10
+      AND list_position(list_transform(cells, lambda c: coalesce(contains(lower(c), 'planner label'), false)), true)
+          IS NOT NULL
+      AND list_position(list_transform(cells, lambda c: coalesce(contains(lower(c), 'folder name'), false)), true)
+          IS NOT NULL
+    GROUP BY workbook, sheet_idx
+), columns AS (
+    SELECT workbook, sheet_idx, header_row,
+           list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'planner label'), false)), true)
+               AS c_planner,
+           list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'folder name'), false)), true)
+               AS c_folder,
+           coalesce(
+               list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'new business'), false)), true),
+               list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'directory'), false)), true))
+               AS c_dir,
+           list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'enable name'), false)), true)
+               AS c_enable,
+           list_position(list_transform(h, lambda c: coalesce(contains(lower(c), 'client code'), false)), true)
+               AS c_code,
+           coalesce(
+               list_position(list_transform(h, lambda c: coalesce(
+                   contains(lower(c), 'file name') AND NOT contains(lower(c), 'pre-process')
+                   AND NOT contains(lower(c), 'pre process') AND NOT contains(lower(c), 'preprocess'), false)), true),
+               list_position(list_transform(h, lambda c: coalesce(lower(trim(c)) = '_ini', false)), true)) AS c_file
+    FROM headers
+), cells AS (
+    SELECT r.workbook, r.sheet_idx, r.row_idx,
+           coalesce(r.cells[c.c_planner], '') AS planner, coalesce(r.cells[c.c_folder], '') AS folder,
+           coalesce(r.cells[c.c_dir], '') AS directory, coalesce(r.cells[c.c_enable], '') AS enable_name,
+           coalesce(r.cells[c.c_code], '') AS client_code, coalesce(r.cells[c.c_file], '') AS file_pattern
+    FROM sheet_rows r JOIN columns c ON c.workbook = r.workbook AND c.sheet_idx = r.sheet_idx
+    WHERE r.row_idx > c.header_row
+), labelled AS (
+    SELECT *,
+           nullif(replace(upper(regexp_extract(planner, '(?i)(MCD\\s*\\d|BOPC)', 1)), ' ', ''), '') AS system,
+           CASE WHEN len(list_filter(regexp_split_to_array(folder, '[/\\\\]'), lambda s: s <> '')) > 0
+                THEN list_filter(regexp_split_to_array(folder, '[/\\\\]'), lambda s: s <> '')[-1]
+                ELSE folder END AS client_folder
+    FROM cells
+), keyed AS (
+    SELECT *, regexp_replace(upper(regexp_replace(client_folder, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g')
+               AS client_key
+    FROM labelled
+), catalog AS (
+    SELECT row_number() OVER (ORDER BY workbook, sheet_idx, row_idx) AS ord, system, directory, client_folder,
+           client_key, enable_name, client_code, file_pattern
+    FROM keyed WHERE system IS NOT NULL AND client_key <> ''
+)"""
+
+BUILD_CATALOG_SQL = f"""
+WITH {_CATALOG}
+SELECT * FROM catalog
+"""
+
+CATALOG_LOOKUPS_SQL = f"""
+WITH {_CATALOG}, dirs AS (
+    SELECT upper(trim(directory)) AS dir_key, system, ord FROM catalog WHERE trim(directory) <> ''
+)
+SELECT 'directory' AS kind, dir_key AS key, arg_min(system, ord) AS value FROM dirs GROUP BY dir_key
+UNION ALL
+SELECT 'client_system', client_key, arg_min(system, ord) FROM catalog GROUP BY client_key
+UNION ALL
+SELECT 'client_spelling', client_key, trim(arg_min(client_folder, ord)) FROM catalog GROUP BY client_key
+UNION ALL
+SELECT 'count', 'directories', CAST((SELECT count(DISTINCT dir_key) FROM dirs) AS VARCHAR)
+UNION ALL
+SELECT 'count', 'clients', CAST((SELECT count(DISTINCT client_key) FROM catalog) AS VARCHAR)
+UNION ALL
+SELECT 'count', 'rows', CAST((SELECT count(*) FROM catalog) AS VARCHAR)
+"""
+
+MATCH_DIRECTORY_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, dirs AS (
+    SELECT upper(trim(directory)) AS dir_key, arg_min(system, ord) AS system
+    FROM catalog WHERE trim(directory) <> '' GROUP BY dir_key
+), segments AS (
+    SELECT path, unnest(dir_segs) AS seg, generate_subscripts(dir_segs, 1) - 1 AS position FROM source_files
+)
+SELECT path, arg_min(seg, position) AS segment, CAST(min(position) AS INTEGER) AS position,
+       arg_min(d.system, position) AS system
+FROM segments s JOIN dirs d ON d.dir_key = upper(trim(s.seg))
+GROUP BY path
+"""
