@@ -332,3 +332,41 @@ SELECT path, arg_min(seg, position) AS segment, CAST(min(position) AS INTEGER) A
 FROM segments s JOIN dirs d ON d.dir_key = upper(trim(s.seg))
 GROUP BY path
 """
+
+_CLIENT_SEGMENTS = """
+clients AS (
+    SELECT client_key, arg_min(system, ord) AS client_system, trim(arg_min(client_folder, ord)) AS client,
+           min(ord) AS key_ord
+    FROM catalog GROUP BY client_key
+), segments AS (
+    SELECT path, seg, position,
+           regexp_replace(upper(regexp_replace(seg, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g') AS seg_key
+    FROM (SELECT path, unnest(dir_segs) AS seg, generate_subscripts(dir_segs, 1) - 1 AS position
+          FROM source_files)
+), exact AS (
+    SELECT * FROM (
+        SELECT s.path, s.position, c.client_key, c.client,
+               row_number() OVER (PARTITION BY s.path ORDER BY s.position) AS pick
+        FROM segments s JOIN clients c ON c.client_key = s.seg_key
+    ) WHERE pick = 1
+), loose AS (
+    SELECT * FROM (
+        SELECT s.path, s.position, c.client_key, c.client,
+               row_number() OVER (PARTITION BY s.path ORDER BY length(c.client_key) DESC, s.position, c.key_ord)
+                   AS pick
+        FROM segments s JOIN clients c
+          ON length(s.seg_key) >= 4 AND length(c.client_key) >= 4
+         AND (contains(s.seg_key, c.client_key) OR contains(c.client_key, s.seg_key))
+        WHERE s.path NOT IN (SELECT path FROM exact)
+    ) WHERE pick = 1
+)"""
+
+MATCH_CLIENT_EXACT_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}
+SELECT path, CAST(position AS INTEGER) AS position, client_key, client FROM exact
+"""
+
+MATCH_CLIENT_CONTAINS_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}
+SELECT path, CAST(position AS INTEGER) AS position, client_key, client FROM loose
+"""
