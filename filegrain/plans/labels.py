@@ -370,3 +370,58 @@ MATCH_CLIENT_CONTAINS_SQL = f"""
 WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}
 SELECT path, CAST(position AS INTEGER) AS position, client_key, client FROM loose
 """
+
+_LABELS = """
+directories AS (
+    SELECT upper(trim(directory)) AS dir_key, arg_min(system, ord) AS system
+    FROM catalog WHERE trim(directory) <> '' GROUP BY dir_key
+), directory_match AS (
+    SELECT path, arg_min(d.system, position) AS system
+    FROM segments s JOIN directories d ON d.dir_key = upper(trim(s.seg)) GROUP BY path
+), client_match AS (
+    SELECT path, client_key, client, 'catalog_exact' AS matched_by FROM exact
+    UNION ALL SELECT path, client_key, client, 'catalog_contains' FROM loose
+), token_match AS (
+    SELECT path, arg_min(token, position) AS token FROM (
+        SELECT path, position,
+               CASE
+                    WHEN regexp_matches(seg, '(?i)(^|[^\\p{L}\\p{M}\\p{Nd}\\p{Pc}])MCD1([^\\p{L}\\p{M}\\p{Nd}\\p{Pc}]|$)') THEN 'MCD1'
+                    WHEN regexp_matches(seg, '(?i)(^|[^\\p{L}\\p{M}\\p{Nd}\\p{Pc}])MCD2([^\\p{L}\\p{M}\\p{Nd}\\p{Pc}]|$)') THEN 'MCD2'
+                    WHEN regexp_matches(seg, '(?i)(^|[^\\p{L}\\p{M}\\p{Nd}\\p{Pc}])MCD3([^\\p{L}\\p{M}\\p{Nd}\\p{Pc}]|$)') THEN 'MCD3'
+                    WHEN regexp_matches(seg, '(?i)(^|[^\\p{L}\\p{M}\\p{Nd}\\p{Pc}])BOPC([^\\p{L}\\p{M}\\p{Nd}\\p{Pc}]|$)') THEN 'BOPC'
+               END AS token
+        FROM segments
+    ) WHERE token IS NOT NULL GROUP BY path
+), processed AS (
+    SELECT path, min(position) AS position FROM segments
+    WHERE position >= 1 AND lower(seg) = 'processed' GROUP BY path
+), file_labels AS (
+    SELECT f.path,
+           coalesce(f.pinned_system, dm.system, c.client_system, tm.token, 'UNKNOWN') AS system,
+           coalesce(cm.client, f.dir_segs[p.position], f.dir_segs[1]) AS raw_client,
+           CASE WHEN cm.client IS NOT NULL THEN cm.matched_by
+                WHEN p.position IS NOT NULL THEN 'processed_parent'
+                WHEN f.dir_segs[1] IS NOT NULL THEN 'first_segment'
+                ELSE 'none' END AS matched_by
+    FROM source_files f
+    LEFT JOIN directory_match dm ON dm.path = f.path
+    LEFT JOIN client_match cm ON cm.path = f.path
+    LEFT JOIN clients c ON c.client_key = cm.client_key
+    LEFT JOIN token_match tm ON tm.path = f.path
+    LEFT JOIN processed p ON p.path = f.path
+), safe AS (
+    SELECT *, regexp_replace(regexp_replace(regexp_replace(raw_client, '["<>|:*?\\\\/\\x00-\\x1f]', '_', 'g'),
+                                            '^\\s+|\\s+$', '', 'g'), '^\\.+|\\.+$', '', 'g') AS cleaned
+    FROM file_labels
+)"""
+
+RESOLVE_SYSTEM_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}, {_LABELS.strip()}
+SELECT path, system FROM file_labels
+"""
+
+RESOLVE_CLIENT_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}, {_LABELS.strip()}
+SELECT path, CASE WHEN coalesce(trim(cleaned), '') = '' THEN 'UNKNOWN' ELSE cleaned END AS client, matched_by
+FROM safe
+"""
