@@ -425,3 +425,157 @@ WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}, {_LABELS.s
 SELECT path, CASE WHEN coalesce(trim(cleaned), '') = '' THEN 'UNKNOWN' ELSE cleaned END AS client, matched_by
 FROM safe
 """
+
+_FEEDS = r"""
+templates AS (
+    SELECT client_key, trim(enable_name) AS enable, trim(client_code) AS code,
+           regexp_replace(regexp_replace(regexp_replace(file_pattern, '^\s+|\s+$', '', 'g'),
+                                         '\([^)]*\)', ' ', 'g'), '\[[^\]]*\]', ' ', 'g') AS noted
+    FROM catalog
+), cut AS (
+    SELECT *, trim(regexp_replace(CASE WHEN strpos(noted, ' - ') > 1 THEN left(noted, strpos(noted, ' - ') - 1)
+                                       ELSE noted END, '\s+', ' ', 'g')) AS cleaned
+    FROM templates
+), placeheld AS (
+    SELECT client_key, enable, code,
+           replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+               regexp_replace(cleaned, 'YYYYMMDD', chr(1), 'gi'), 'MMDDYYYY', chr(1), 'gi'), 'YYYMMDD', chr(1), 'gi'),
+               'MMDDYY', chr(2), 'gi'), 'YYYYMM', chr(2), 'gi'), 'YYMMDD', chr(2), 'gi'), '#+', chr(3), 'g'),
+               ' ', chr(4)) AS held
+    FROM cut
+    WHERE cleaned <> '' AND NOT contains(lower(cleaned), 'use inventory') AND NOT starts_with(lower(cleaned), 'see ')
+), patterns AS (
+    SELECT client_key, enable, code,
+           '(?i)^' || replace(replace(replace(replace(
+               regexp_replace(held, '([\\.\[\]{}()*+?^$|])', '\\\1', 'g'),
+               chr(1), '\d{8}'), chr(2), '\d{6,8}'), chr(3), '\d+'), chr(4), '\s*') || '$' AS rx
+    FROM placeheld
+), matched AS (
+    SELECT m.path, m.client_key, f.file_name
+    FROM (SELECT path, client_key FROM exact UNION ALL SELECT path, client_key FROM loose) m
+    JOIN source_files f ON f.path = m.path
+), candidates AS (
+    SELECT DISTINCT m.path, p.enable, p.code
+    FROM matched m JOIN patterns p ON p.client_key = m.client_key
+    WHERE regexp_full_match(m.file_name, p.rx)
+), feeds AS (
+    SELECT m.path, m.client_key,
+           CASE WHEN c.pairs = 1 THEN c.enable ELSE '' END AS enable_name,
+           CASE WHEN c.pairs = 1 THEN c.code ELSE '' END AS client_code,
+           CAST(coalesce(c.pairs, 0) AS INTEGER) AS pairs
+    FROM matched m
+    LEFT JOIN (SELECT path, count(*) AS pairs, min(enable) AS enable, min(code) AS code
+               FROM candidates GROUP BY path) c ON c.path = m.path
+)"""
+
+MATCH_FEED_SQL = f"""
+WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}, {_FEEDS.strip()}
+SELECT path, client_key, enable_name, client_code, pairs FROM feeds
+"""
+
+_SHARE_FILES = """
+source_files AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY path
+                                     ORDER BY listed_at DESC, mtime DESC, content IS NOT NULL DESC) AS newest
+        FROM share_listing WHERE NOT regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
+    ) WHERE newest = 1
+)"""
+
+_NORMALIZE = r"""
+ledger AS (
+    SELECT DISTINCT upper(trim(sha256)) AS sha256 FROM hash_ledger WHERE trim(sha256) <> ''
+), organized AS (
+    SELECT * FROM share_listing WHERE regexp_matches(lower(root), '[/\\]organized[/\\]?$')
+), organized_root AS (
+    SELECT rtrim(min(root), '/\') AS root FROM organized
+), facts AS (
+    SELECT f.path, f.file_name, l.system,
+           CASE WHEN coalesce(trim(l.cleaned), '') = '' THEN 'UNKNOWN' ELSE l.cleaned END AS client,
+           f.content IS NOT NULL AS readable,
+           CASE WHEN f.content IS NOT NULL THEN upper(sha256(f.content)) END AS hash,
+           coalesce(list_has_any(list_transform(f.dir_segs, lambda s: lower(s)),
+                                 ['to process', '2 process', 'in process', 'in-process', 'inflight', 'working',
+                                  'temp']), false) AS inflight,
+           lower(regexp_extract(f.file_name, '(\.[^.]+)$', 1))
+               IN ('.txt', '.csv', '.dat', '.pde', '.prn', '.xlsx', '.xls', '.zip', '.fixed', '.asc') AS allowed,
+           len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response', 'confirm',
+                            'receipt', 'result'], lambda m: contains(lower(f.file_name), m))) > 0 AS excluded,
+           strftime(timezone('UTC', f.mtime), '%Y_%m') AS bucket
+    FROM source_files f JOIN safe l ON l.path = f.path
+), kinds AS (
+    SELECT k.path, k.kind FROM (
+        SELECT path,
+               CASE WHEN len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err',
+                                          'response', 'confirm', 'receipt', 'result'],
+                                         lambda m: contains(lower(file_name), m))) > 0 THEN 'OUTPUT_CANDIDATE'
+                    WHEN lower(regexp_extract(file_name, '\.([^.]+)$', 1))
+                             IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
+                         AND len(list_filter(regexp_extract_all(lower(file_name), '[0-9]+'),
+                                             lambda r: len(r) IN (6, 8))) > 0 THEN 'INPUT_CANDIDATE'
+                    WHEN lower(regexp_extract(file_name, '\.([^.]+)$', 1))
+                             IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
+                         THEN 'INPUT_MAYBE'
+                    ELSE 'UNKNOWN' END AS kind
+        FROM source_files) k
+), staged AS (
+    SELECT *, CASE WHEN inflight THEN 'SKIPPED_INFLIGHT' WHEN NOT allowed THEN 'SKIPPED_EXTENSION'
+                   WHEN excluded THEN 'SKIPPED_EXCLUDED' WHEN NOT readable THEN 'ERROR_READ' END AS early
+    FROM facts
+), owners AS (
+    SELECT hash, min(path) AS winner FROM staged WHERE early IS NULL GROUP BY hash
+), placed AS (
+    SELECT s.*,
+           CASE WHEN s.early IS NOT NULL THEN s.early
+                WHEN s.hash IN (SELECT sha256 FROM ledger) OR s.path <> o.winner THEN 'SKIPPED_DUP' END AS mid,
+           (SELECT root FROM organized_root) || '/' || s.system || '/' || s.client || '/' || s.bucket || '/'
+               || s.file_name AS dest
+    FROM staged s LEFT JOIN owners o ON o.hash = s.hash
+), claims AS (
+    SELECT lower(dest) AS k, min(path) AS first FROM placed WHERE mid IS NULL GROUP BY lower(dest)
+), decided AS (
+    SELECT p.*,
+           CASE WHEN p.mid IS NOT NULL THEN p.mid
+                WHEN lower(p.dest) IN (SELECT lower(path) FROM organized) OR p.path <> c.first THEN 'SKIPPED_EXISTS'
+                ELSE 'COPIED' END AS action
+    FROM placed p LEFT JOIN claims c ON c.k = lower(p.dest)
+)
+SELECT d.path, d.system, d.client,
+       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
+            ELSE coalesce(fd.enable_name, '') END AS enable_name,
+       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
+            ELSE coalesce(fd.client_code, '') END AS client_code,
+       k.kind, d.action,
+       CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.hash END AS sha256,
+       CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.dest END AS destination
+FROM decided d JOIN kinds k ON k.path = d.path LEFT JOIN feeds fd ON fd.path = d.path
+WHERE d.action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
+"""
+
+NORMALIZE_SHARE_SQL = ("WITH " + ",\n".join(part.strip() for part in (
+    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _FEEDS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
+    + "\nSELECT d.path" + _NORMALIZE.split("\nSELECT d.path", 1)[1])
+
+_NORMALIZE_CTES = "WITH " + ",\n".join(part.strip() for part in (
+    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _FEEDS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
+
+SCAN_SUMMARY_SQL = _NORMALIZE_CTES + """
+SELECT count(*) FILTER (WHERE action <> 'SKIPPED_INFLIGHT') AS scanned,
+       count(*) FILTER (WHERE action IN ('COPIED', 'WOULD_COPY')) AS copied,
+       count(*) FILTER (WHERE action = 'SKIPPED_DUP') AS dup,
+       count(*) FILTER (WHERE action = 'SKIPPED_EXISTS') AS existed,
+       count(*) FILTER (WHERE action = 'SKIPPED_INFLIGHT') AS inflight,
+       count(*) FILTER (WHERE action = 'SKIPPED_OLD') AS old,
+       count(*) FILTER (WHERE action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED')) AS excluded,
+       count(*) FILTER (WHERE action = 'SKIPPED_NONINPUT') AS non_input,
+       count(*) FILTER (WHERE action = 'ERROR_READ') AS errors
+FROM decided
+"""
+
+CLAIM_DESTINATIONS_SQL = _NORMALIZE_CTES + """
+SELECT path, dest AS destination, action = 'COPIED' AS claimed FROM decided WHERE mid IS NULL
+"""
+
+UPDATE_LEDGER_SQL = _NORMALIZE_CTES + """
+SELECT sha256 FROM ledger UNION SELECT hash FROM decided WHERE action = 'COPIED'
+"""
