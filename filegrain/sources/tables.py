@@ -38,6 +38,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table. Month folders, years and inventory times are defined in
+    UTC, so the session computes dates in UTC whatever the cluster default is."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
 
 
