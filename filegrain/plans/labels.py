@@ -579,3 +579,65 @@ SELECT path, dest AS destination, action = 'COPIED' AS claimed FROM decided WHER
 UPDATE_LEDGER_SQL = _NORMALIZE_CTES + """
 SELECT sha256 FROM ledger UNION SELECT hash FROM decided WHERE action = 'COPIED'
 """
+
+# Bucketing reads whole digit runs as 20yyMMdd, MMdd20yy and MMddyy, in that order.
+_RUN_20YYMMDD = "20[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])"
+_RUN_MMDD20YY = "(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])20[0-9]{2}"
+_RUN_MMDDYY = "(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])[0-9]{2}"
+
+
+def _bucket_matches_sql(text: str) -> str:
+    """SQL list of the (y, m) structs of a text's bucketing matches, pattern then text order."""
+    runs = f"regexp_extract_all({text}, '[0-9]+')"
+
+    def part(pattern, year, month):
+        return (f"list_transform(list_filter({runs}, lambda r: regexp_full_match(r, '{pattern}')), "
+                f"lambda r: struct_pack(y := {year}, m := {month}))")
+    return ("list_concat(list_concat("
+            + part(_RUN_20YYMMDD, "CAST(substr(r, 1, 4) AS INTEGER)", "CAST(substr(r, 5, 2) AS INTEGER)") + ", "
+            + part(_RUN_MMDD20YY, "CAST(substr(r, 5, 4) AS INTEGER)", "CAST(substr(r, 1, 2) AS INTEGER)") + "), "
+            + part(_RUN_MMDDYY, "2000 + CAST(substr(r, 5, 2) AS INTEGER)", "CAST(substr(r, 1, 2) AS INTEGER)") + ")")
+
+
+def _years_in_sql(text: str) -> str:
+    """SQL list of every year a text names: bucketing matches and bare 19xx/20xx runs."""
+    bare = (f"list_transform(list_filter(regexp_extract_all({text}, '[0-9]+'), "
+            f"lambda b: regexp_full_match(b, '(19|20)[0-9]{{2}}')), lambda b: CAST(b AS INTEGER))")
+    return f"list_concat(list_transform({_bucket_matches_sql(text)}, lambda c: c.y), {bare})"
+
+
+_STEM = "regexp_replace(file_name, '\\.[^.]*$', '')"
+_RUN_FACTS = """
+run AS (SELECT year(date_trunc('day', max(listed_at)) + INTERVAL 1 DAY) + 1 AS max_year FROM share_listing)"""
+_PERIODS = f"""
+periods AS (
+    SELECT f.*, list_filter({_bucket_matches_sql(_STEM)}, lambda c: c.y BETWEEN 2000 AND run.max_year)[1] AS p
+    FROM source_files f CROSS JOIN run
+)"""
+
+WITH_FILENAME_PERIOD_SQL = f"""
+WITH {_SOURCE_FILES.strip()}, {_RUN_FACTS.strip()}, {_PERIODS.strip()}
+SELECT path, CASE WHEN p IS NOT NULL THEN printf('%04d_%02d', p.y, p.m) END AS period FROM periods
+"""
+
+FLAG_OLD_SQL = f"""
+WITH {_SOURCE_FILES.strip()}, {_RUN_FACTS.strip()}, {_PERIODS.strip()}, years AS (
+    SELECT path,
+           coalesce(list_filter(list_transform(list_filter(dir_segs, lambda s: regexp_full_match(trim(s), '(19|20)[0-9]{{2}}')),
+                                               lambda s: CAST(trim(s) AS INTEGER)),
+                                lambda y: y BETWEEN 2000 AND run.max_year)[-1],
+                    p.y, year(timezone('UTC', mtime))) AS year
+    FROM periods CROSS JOIN run
+)
+SELECT path, CAST(year AS INTEGER) AS year, year < 2026 AS old FROM years
+"""
+
+WITH_MONTH_BUCKET_SQL = f"""
+WITH {_SOURCE_FILES.strip()}
+SELECT path,
+       CASE WHEN list_bool_or(list_transform({_years_in_sql(_STEM)}, lambda y: y <> 2026))
+                 OR list_bool_or(list_transform(dir_segs, lambda s: list_bool_or(list_transform({_years_in_sql("s")}, lambda z: z <> 2026))))
+            THEN '2026_' || strftime(timezone('UTC', mtime), '%m')
+            ELSE strftime(timezone('UTC', mtime), '%Y_%m') END AS bucket
+FROM source_files
+"""
