@@ -641,3 +641,70 @@ SELECT path,
             ELSE strftime(timezone('UTC', mtime), '%Y_%m') END AS bucket
 FROM source_files
 """
+
+_DRY_RUN = f"""
+ledger AS (
+    SELECT DISTINCT upper(trim(sha256)) AS sha256 FROM hash_ledger WHERE trim(sha256) <> ''
+), organized_root AS (
+    SELECT rtrim(min(root), '/\\') AS root FROM share_listing
+    WHERE regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
+), kinds AS (
+    SELECT path,
+           CASE WHEN len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response',
+                                      'confirm', 'receipt', 'result'], lambda m: contains(lower(file_name), m))) > 0
+                    THEN 'OUTPUT_CANDIDATE'
+                WHEN lower(regexp_extract(file_name, '\\.([^.]+)$', 1))
+                         IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
+                     AND len(list_filter(regexp_extract_all(lower(file_name), '[0-9]+'),
+                                         lambda r: len(r) IN (6, 8))) > 0 THEN 'INPUT_CANDIDATE'
+                WHEN lower(regexp_extract(file_name, '\\.([^.]+)$', 1))
+                         IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc') THEN 'INPUT_MAYBE'
+                ELSE 'UNKNOWN' END AS kind
+    FROM source_files
+), facts AS (
+    SELECT f.path, f.file_name, l.system, k.kind,
+           CASE WHEN coalesce(trim(l.cleaned), '') = '' THEN 'UNKNOWN' ELSE l.cleaned END AS client,
+           f.content IS NOT NULL AS readable,
+           CASE WHEN f.content IS NOT NULL THEN upper(sha256(f.content)) END AS hash,
+           coalesce(list_has_any(list_transform(f.dir_segs, lambda s: lower(s)),
+                                 ['to process', '2 process', 'in process', 'in-process', 'inflight', 'working',
+                                  'temp']), false) AS inflight,
+           lower(regexp_extract(f.file_name, '(\\.[^.]+)$', 1))
+               IN ('.txt', '.csv', '.dat', '.pde', '.prn', '.xlsx', '.xls', '.zip', '.fixed', '.asc') AS allowed,
+           len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response', 'confirm',
+                            'receipt', 'result'], lambda m: contains(lower(f.file_name), m))) > 0 AS excluded,
+           year(timezone('UTC', f.mtime)) < 2026 AS old,
+           CASE WHEN list_bool_or(list_transform({_years_in_sql(_STEM.replace("file_name", "f.file_name"))},
+                                                 lambda y: y <> 2026))
+                     OR list_bool_or(list_transform(f.dir_segs, lambda s: list_bool_or(
+                            list_transform({_years_in_sql("s")}, lambda z: z <> 2026))))
+                THEN '2026_' || strftime(timezone('UTC', f.mtime), '%m')
+                ELSE strftime(timezone('UTC', f.mtime), '%Y_%m') END AS bucket
+    FROM source_files f JOIN safe l ON l.path = f.path JOIN kinds k ON k.path = f.path
+), staged AS (
+    SELECT *, CASE WHEN inflight THEN 'SKIPPED_INFLIGHT' WHEN NOT allowed THEN 'SKIPPED_EXTENSION'
+                   WHEN excluded THEN 'SKIPPED_EXCLUDED' WHEN old THEN 'SKIPPED_OLD'
+                   WHEN NOT readable THEN 'ERROR_READ' END AS early
+    FROM facts
+), owners AS (
+    SELECT hash, min(path) AS winner FROM staged WHERE early IS NULL GROUP BY hash
+), decided AS (
+    SELECT s.*,
+           CASE WHEN s.early IS NOT NULL THEN s.early
+                WHEN s.hash IN (SELECT sha256 FROM ledger) OR s.path <> o.winner THEN 'SKIPPED_DUP'
+                WHEN s.kind <> 'INPUT_CANDIDATE' THEN 'SKIPPED_NONINPUT'
+                ELSE 'WOULD_COPY' END AS action,
+           (SELECT root FROM organized_root) || '/' || s.system || '/' || s.client || '/' || s.bucket || '/'
+               || s.file_name AS dest
+    FROM staged s LEFT JOIN owners o ON o.hash = s.hash
+)
+SELECT path, system, client, kind, action,
+       CASE WHEN action IN ('SKIPPED_NONINPUT', 'WOULD_COPY') THEN hash END AS sha256,
+       CASE WHEN action = 'WOULD_COPY' THEN dest END AS destination
+FROM decided
+WHERE action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
+"""
+
+PLAN_DRY_RUN_SQL = ("WITH " + ",\n".join(part.strip() for part in (
+    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _DRY_RUN.split("\nSELECT path, system", 1)[0]))
+    + "\nSELECT path, system" + _DRY_RUN.split("\nSELECT path, system", 1)[1])
