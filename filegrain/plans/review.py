@@ -447,3 +447,27 @@ SELECT s.seq, s.action, s.folder_id, i.detail_id, s.new_name, s.reason, s.decide
 FROM selections s JOIN picked i ON i.seq = s.seq
 WHERE s.seq NOT IN (SELECT seq FROM whole) AND i.detail_id IS NOT NULL
 """
+
+REVIEW_FOLDER_VIEW_SQL = """
+WITH loaded_names AS (
+    SELECT DISTINCT c.display_name FROM client_config c JOIN landing_loads l ON l.client_id = c.client_id
+    WHERE l.status = 'COMPLETE'
+), folders AS (
+    SELECT f.folder_id, coalesce(h.client_code IN (SELECT display_name FROM loaded_names), false) AS loaded
+    FROM month_folders f JOIN client_headers h ON h.header_id = f.header_id
+    WHERE f.active_flag = 'Y' AND h.active_flag = 'Y'
+), ranked AS (
+    SELECT d.*, f.loaded,
+           CAST(row_number() OVER (PARTITION BY d.folder_id
+                                   ORDER BY d.approval_status NULLS LAST, d.original_file_name NULLS LAST,
+                                            d.detail_id) AS INTEGER) AS position
+    FROM file_details d JOIN folders f ON f.folder_id = d.folder_id
+)
+SELECT folder_id, detail_id, position,
+       coalesce(approval_status = 'PENDING', false) AS pending,
+       coalesce(approval_status = 'RENAME_REQUIRED', false) AS rename_required,
+       coalesce(file_status = 'AUTO_REJECTED', false) AS auto_rejected,
+       coalesce(approval_status IN ('APPROVED', 'REJECTED') AND file_status <> 'AUTO_REJECTED', false) AS done
+FROM ranked
+WHERE loaded OR position = 1
+"""
