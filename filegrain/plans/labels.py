@@ -708,3 +708,26 @@ WHERE action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
 PLAN_DRY_RUN_SQL = ("WITH " + ",\n".join(part.strip() for part in (
     _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _DRY_RUN.split("\nSELECT path, system", 1)[0]))
     + "\nSELECT path, system" + _DRY_RUN.split("\nSELECT path, system", 1)[1])
+
+WRITE_INVENTORY_SQL = _NORMALIZE_CTES + """
+, scan AS (SELECT date_trunc('day', max(listed_at)) + INTERVAL 1 DAY AS t FROM share_listing)
+SELECT strftime(timezone('UTC', scan.t), '%Y-%m-%dT%H:%M:%SZ') AS ScanTimeUtc,
+       coalesce(d.system, '') AS System, coalesce(d.client, '') AS Client,
+       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
+            ELSE coalesce(fd.enable_name, '') END AS EnableName,
+       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
+            ELSE coalesce(fd.client_code, '') END AS ClientCode,
+       coalesce(f.file_name, '') AS FileName, lower(regexp_extract(f.file_name, '(\\.[^.]+)$', 1)) AS Extension,
+       coalesce(CAST(f.size_bytes AS VARCHAR), '') AS SizeBytes,
+       coalesce(strftime(timezone('UTC', f.mtime), '%Y-%m-%dT%H:%M:%SZ'), '') AS LastWriteUtc,
+       k.kind AS Kind, d.action AS Action,
+       CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.hash ELSE '' END AS Sha256,
+       d.path AS SourceFullPath,
+       CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.dest ELSE '' END AS NormalizedPath
+FROM decided d
+JOIN source_files f ON f.path = d.path
+JOIN kinds k ON k.path = d.path
+LEFT JOIN feeds fd ON fd.path = d.path
+CROSS JOIN scan
+WHERE d.action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
+"""
