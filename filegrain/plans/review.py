@@ -471,3 +471,17 @@ SELECT folder_id, detail_id, position,
 FROM ranked
 WHERE loaded OR position = 1
 """
+
+PATCH_RECORDS_SQL = f"""
+WITH {_DECISIONS}, renames AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY seq DESC) AS newest
+        FROM decisions WHERE action = 'RENAME' AND detail_id IN (SELECT detail_id FROM file_details)
+    ) WHERE newest = 1
+)
+SELECT f.detail_id,
+       CASE WHEN r.detail_id IS NOT NULL THEN r.new_name ELSE f.current_file_name END AS current_file_name,
+       CASE WHEN r.detail_id IS NOT NULL THEN r.decided_by ELSE f.updated_by END AS updated_by,
+       f.file_status
+FROM file_details f LEFT JOIN renames r ON r.detail_id = f.detail_id
+"""
