@@ -1,7 +1,6 @@
 """Catalog building and matching on an invented three-sheet workbook."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from filegrain.operators import catalog as C
 from filegrain.rules import Rules

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from filegrain import status as S
 from filegrain.operators import review as V
