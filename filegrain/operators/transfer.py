@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filegrain.session import materialize
+
 COPY = "copy"
 MOVE = "move"
 DELETE = "delete"
@@ -113,3 +115,25 @@ def transfer(jobs: DataFrame, mode: str, overwrite: bool = False, attempts: int
     jobs = jobs.select(*cols)
     jobs = jobs.repartition(partitions) if partitions else jobs.repartition("key")
     return jobs.mapInPandas(_transfer_fn(mode, overwrite, attempts, retry_wait), OUTCOME_SCHEMA)
+
+
+def purge_staged(paths: DataFrame, stage_root: str, locate=None) -> DataFrame:
+    """Remove named files from the stage, never touching anything outside it.
+
+    ``paths`` has ``stage_path``. A path is inside the stage when it starts with
+    the stage root and a separator and has no ``..`` segment; other paths are
+    reported and left alone. ``locate`` maps a stage path column name to the
+    path the executors open (identity by default). Returns stage_path and
+    removed (the file was inside the stage and existed).
+    """
+    root = stage_root.rstrip("/")
+    p = F.col("stage_path")
+    inside = p.startswith(root + "/") & ~p.rlike(r"(^|[/\\])\.\.([/\\]|$)")
+    loc = locate or F.col
+    named = paths.select("stage_path").distinct().withColumn("_inside", inside)
+    jobs = named.filter("_inside").select(F.col("stage_path").alias("key"), loc("stage_path").alias("source"),
+                                          F.lit("").alias("target"))
+    done = materialize(transfer(jobs, DELETE), "purge").select(
+        F.col("key").alias("stage_path"), (F.col("outcome") == "REMOVED").alias("removed"))
+    return named.join(done, "stage_path", "left").select(
+        "stage_path", F.coalesce("removed", F.lit(False)).alias("removed"))
