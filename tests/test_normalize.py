@@ -8,7 +8,7 @@ from filegrain.plans.normalize import plan_normalization, scan_summary
 from filegrain.rules import Rules
 from filegrain.sources.tables import clean_ledger
 
-from conftest import listing_rows, utc
+from listing_fixtures import listing_rows, utc
 
 ROOT = "/share"
 ORG = "/out/organized"
