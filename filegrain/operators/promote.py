@@ -136,7 +136,7 @@ def upload_queue(details: DataFrame, listed: DataFrame) -> DataFrame:
              .when(F.col("_size") == 0, F.lit(ERR_FILE_EMPTY))
              .when(is_blank("current_file_name"), F.lit(ERR_NAME_EMPTY)))
     out = j.withColumn("error", error).drop("_p", "_size")
-    return global_position(out, ["detail_id"])
+    return global_position(out, ["detail_id"]).withColumn("position", F.col("position").cast("int"))
 
 
 def with_stage_path(details: DataFrame, stage_root: str) -> DataFrame:

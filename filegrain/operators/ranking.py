@@ -49,6 +49,6 @@ def position_within(df: DataFrame, keys: list[str], order: list[str | Column],
         runs = F.broadcast(runs)  # one row per partition
     cond = [F.col("_part") == F.col("_r_part")] + [F.col(k).eqNullSafe(F.col(f"_r_{i}")) for i, k in enumerate(keys)]
     out = tagged.join(runs, cond).withColumn(
-        name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int"))
+        name, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
     return out.drop("_row", "_part", "_local", "_r_part", "_first", "_offset",
                     *[f"_r_{i}" for i in range(len(keys))])

@@ -78,7 +78,8 @@ def folder_clients(folders: DataFrame, headers: DataFrame, load_status: DataFram
 def review_positions(details: DataFrame) -> DataFrame:
     """Adds ``position`` from 1 within each folder in review order (a folder
     holding a third of all files is still spread over many tasks)."""
-    return position_within(details, ["folder_id"], review_order())
+    return position_within(details, ["folder_id"], review_order()).withColumn(
+        "position", F.col("position").cast("int"))
 
 
 def onboarding_gate(details: DataFrame, folder_info: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def list_clients(headers: DataFrame, clients: DataFrame) -> DataFrame:
              .join(clients.select("client_id", "display_name"),
                    F.col("client_code") == F.col("display_name")))
     out = pairs.select("header_id", "client_code", "client_name", "source_system", "client_id")
-    return global_position(out, [F.asc_nulls_last("client_name"), "header_id", "client_id"])
+    return global_position(out, [F.asc_nulls_last("client_name"), "header_id", "client_id"]).withColumn(
+        "position", F.col("position").cast("int"))
 
 
 def activity_by_folder(activity: DataFrame, details: DataFrame) -> DataFrame:

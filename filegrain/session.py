@@ -7,6 +7,7 @@ Only when it is unset (a laptop or a test) does :func:`scratch_dir` choose one.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -46,21 +47,41 @@ def build_session(master: str | None = None, app_name: str = "filegrain",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, set here only when unset."""
+    """The shared checkpoint folder of the cluster.
+
+    Where it is unset, a session on this machine gets a temporary folder. On a
+    cluster that would put each executor's part on its own disk, so there an
+    unset ``spark.checkpoint.dir`` is an error."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="filegrain-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
+_written: list[str] = []
+
+
+def _remove_written() -> None:
+    """Delete the intermediate tables of this run, unless Spark has ended before."""
+    spark = SparkSession.getActiveSession()
+    while spark is not None and _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A new folder under the shared checkpoint root, deleted when this process ends."""
+    if not _written:
+        atexit.register(_remove_written)
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _written.append(path)
     return path
 
 
