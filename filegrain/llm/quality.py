@@ -107,6 +107,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     row = sample.mapInArrow(fit, "weights binary, bias double").first()
+    if row is None:
+        return follow_the_leader([])
     return QualityModel(np.frombuffer(bytes(row["weights"]), dtype=np.float32), row["bias"])
 
 
