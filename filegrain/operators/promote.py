@@ -29,6 +29,7 @@ ERR_NOT_FOUND = "File not found"
 ERR_FILE_EMPTY = "File is empty"
 ERR_NAME_EMPTY = "File name is empty"
 ERR_STAGE_CLASH = "Stage path already used"
+ERR_OUTSIDE = "Path outside organized root"
 
 UPLOADED = "ARCHIVED"
 
@@ -83,11 +84,12 @@ def resolve_name_collisions(jobs: DataFrame, listed_paths: DataFrame) -> DataFra
     needs = (ranked.filter((F.col("_rank") > 1) | F.col("_listed"))
              .withColumn("_need", F.col("_rank") - F.when(F.col("_listed"), 0).otherwise(1)))
     groups = needs.groupBy("_folder", "_name").agg(F.count(F.lit(1)).alias("_m"))
-    # Suffix numbers already taken for a requested name: taken names that parse as stem_N.ext of it.
+    # Suffix numbers already taken for a requested name: taken names that are stem_N.ext of it as
+    # this function would write them, so a_01.txt does not take a_1.txt.
     parsed = taken.select("_folder", F.regexp_extract("_name", r"^(.*)_(\d+)(\.[^.]*)?$", 1).alias("_s"),
                           F.regexp_extract("_name", r"^(.*)_(\d+)(\.[^.]*)?$", 2).alias("_n"),
                           F.regexp_extract("_name", r"^(.*)_(\d+)(\.[^.]*)?$", 3).alias("_e"))
-    parsed = parsed.filter(F.col("_n") != "").select(
+    parsed = parsed.filter(F.col("_n").rlike("^[1-9][0-9]*$")).select(
         "_folder", F.concat("_s", "_e").alias("_name"), F.col("_n").try_cast("long").alias("_n"))
     used = parsed.join(groups.select("_folder", "_name"), ["_folder", "_name"], "left_semi")
     used_count = used.groupBy("_folder", "_name").agg(F.count(F.lit(1)).alias("_u"))
@@ -158,7 +160,11 @@ def stage_claims(jobs: DataFrame) -> DataFrame:
 
 
 def upload_outcomes(queue: DataFrame, stage_root: str) -> DataFrame:
-    """Planned outcome of every queued job: stage and archive paths, outcome and error."""
+    """Planned outcome of every queued job: stage and archive paths, outcome and error.
+
+    A file outside the organized area has no archive path; it fails and claims no stage path."""
+    outside = F.col("error").isNull() & archive_path("current_path").isNull()
+    queue = queue.withColumn("error", F.when(outside, F.lit(ERR_OUTSIDE)).otherwise(F.col("error")))
     staged = stage_claims(with_stage_path(queue.filter(F.col("error").isNull()), stage_root))
     ok = staged.withColumn("error", F.when(~F.col("stage_winner"), F.lit(ERR_STAGE_CLASH)))
     ok = ok.select("detail_id", "stage_path", archive_path("current_path").alias("archive_path"),

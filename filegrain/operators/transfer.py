@@ -5,10 +5,10 @@ row per planned file. Jobs are spread over tasks with ``repartition`` and each
 task handles its rows with ``mapInPandas`` (file I/O needs Python). A task may
 run twice after a lost executor, so every step is safe to repeat:
 
-* copies go to a temporary name in the target folder and are renamed into
-  place, so a half-written target is never visible;
-* a replayed move whose source is gone and whose target holds the expected
-  bytes counts as done;
+* copies go to a temporary name in the target folder, are hashed on the way and
+  get their name only if the bytes are the expected ones;
+* a source is deleted only once its target holds the same bytes, so a move that
+  stopped in between is finished by running it again;
 * a copy whose target already holds the expected bytes is not rewritten.
 """
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import shutil
 import time
 import uuid
 
@@ -45,39 +44,93 @@ def sha256_file(path: str) -> str:
     return digest.hexdigest().upper()
 
 
-def _place(source: str, target: str, overwrite: bool, move: bool) -> None:
+class SourceChanged(Exception):
+    """The source no longer holds the bytes it was listed with."""
+
+
+# Errors that trying again does not mend.
+LASTING = (FileNotFoundError, FileExistsError, SourceChanged)
+
+
+def _copy_hashed(source: str, target: str) -> str:
+    """Copy the bytes of a file, returning their upper-hex SHA-256."""
+    digest = hashlib.sha256()
+    try:
+        read = open(source, "rb")
+    except OSError as error:
+        raise PermissionError("Source not readable") from error
+    with read, open(target, "xb") as write:
+        for chunk in iter(lambda: read.read(READ_CHUNK), b""):
+            digest.update(chunk)
+            write.write(chunk)
+        write.flush()
+        os.fsync(write.fileno())
+    return digest.hexdigest().upper()
+
+
+def _same_bytes(path: str, other: str, expected: str | None) -> bool:
+    """Whether ``path`` holds the expected bytes, or those of ``other`` if none are given."""
+    if expected:
+        return sha256_file(path) == expected
+    return os.path.getsize(path) == os.path.getsize(other) and sha256_file(path) == sha256_file(other)
+
+
+def _place(source: str, target: str, overwrite: bool, expected: str | None) -> None:
+    """Copy ``source`` beside ``target``, check the bytes, then give them the target's name.
+
+    Without ``overwrite`` the name is taken by a hard link, which fails if
+    another task took it meanwhile."""
     folder = os.path.dirname(target)
     if folder:
         os.makedirs(folder, exist_ok=True)
-    if os.path.exists(target) and not overwrite:
-        raise FileExistsError(f"Target exists: {target}")
-    temp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
-    shutil.copyfile(source, temp)
-    os.replace(temp, target)
-    if move:
-        os.remove(source)
-
-
-def _one(source, target, mode, overwrite, expected):
-    """Do one transfer; returns (outcome, error)."""
+    part = os.path.join(folder, f".{uuid.uuid4().hex}.part")
+    try:
+        copied = _copy_hashed(source, part)
+        if expected and copied != expected:
+            raise SourceChanged("Source changed")
+        if overwrite:
+            os.replace(part, target)
+        else:
+            os.link(part, target)
+    finally:
+        if os.path.exists(part):
+            os.remove(part)
+
+
+def _one(source, target, mode, overwrite, expected) -> str:
+    """Do one transfer and return its outcome; raises what went wrong."""
     if mode == DELETE:
         if source and os.path.isfile(source):
             os.remove(source)
-            return "REMOVED", None
-        return "ABSENT", None
+            return "REMOVED"
+        return "ABSENT"
     if not source or not target:
-        return "FAILED", "Path is empty"
-    src_exists = os.path.isfile(source)
-    tgt_exists = os.path.isfile(target)
-    if not src_exists:
-        if mode == MOVE and tgt_exists and (expected is None or sha256_file(target) == expected):
-            return "DONE", None
-        return "FAILED", f"Source not found: {source}"
-    want = expected or sha256_file(source)
-    if tgt_exists and mode == COPY and sha256_file(target) == want:
-        return "DONE", None
-    _place(source, target, overwrite=overwrite, move=(mode == MOVE))
-    return "DONE", None
+        raise FileNotFoundError("Path is empty")
+    placed = os.path.isfile(target)
+    if not os.path.exists(source):
+        if mode == MOVE and placed and (expected is None or sha256_file(target) == expected):
+            return "DONE"
+        raise FileNotFoundError("Source not found")
+    if not os.path.isfile(source):
+        raise PermissionError("Source not readable")
+    if placed and _same_bytes(target, source, expected) and (mode == COPY or _same_bytes(source, target, expected)):
+        if mode == MOVE:
+            os.remove(source)
+        return "DONE"
+    if placed and not overwrite:
+        raise FileExistsError(f"Target exists: {target}")
+    _place(source, target, overwrite, expected)
+    if mode == MOVE:
+        if not _same_bytes(target, source, expected):
+            raise SourceChanged("Source changed")
+        os.remove(source)
+    return "DONE"
+
+
+def _message(error: Exception) -> str:
+    if isinstance(error, OSError) and error.errno is not None:
+        return f"{type(error).__name__}: {error}"
+    return str(error)
 
 
 def _transfer_fn(mode: str, overwrite: bool, attempts: int, retry_wait: float):
@@ -89,11 +142,12 @@ def _transfer_fn(mode: str, overwrite: bool, attempts: int, retry_wait: float):
                 outcome, error, used = "FAILED", None, 0
                 for used in range(1, attempts + 1):
                     try:
-                        outcome, error = _one(row.source, row.target, mode, overwrite, expected)
-                    except Exception as exc:
-                        outcome, error = "FAILED", f"{type(exc).__name__}: {exc}"
-                    if outcome != "FAILED" or "not found" in (error or ""):
+                        outcome, error = _one(row.source, row.target, mode, overwrite, expected), None
                         break
+                    except Exception as exc:
+                        error = _message(exc)
+                        if isinstance(exc, LASTING):
+                            break
                     if used < attempts:
                         time.sleep(retry_wait)
                 out.append((str(row.key), row.source, row.target, outcome, error, used))

@@ -184,6 +184,7 @@ class PassOutputs:
     inventory_dir: str
     ledger_dir: str
     counters_dir: str
+    failures_dir: str | None = None
 
 
 def run_id(scan_time: dt.datetime) -> str:
@@ -206,6 +207,9 @@ def run_normalization(plan: DataFrame, outputs: PassOutputs, scan_time: dt.datet
     inventory CSV, the hashes of files whose copy completed and the nine
     counters are written to this run's partition of their folders, so rerunning
     a pass that stopped repeats nothing that finished and duplicates nothing.
+    A copy that fails turns its file into a read error in the returned rows, the
+    inventory and the counters, and ``failures_dir``, if given, keeps its planned
+    destination, hash and error for the next pass.
     ``locate`` maps a path column to the path the executors open (identity by
     default). Returns the plan with the copy outcome and error of each file.
     """
@@ -217,13 +221,19 @@ def run_normalization(plan: DataFrame, outputs: PassOutputs, scan_time: dt.datet
         F.col("sha256").alias("expected_sha256"))
     outcomes = materialize(transfer(copies, COPY, overwrite=False), "normalize-copies").select(
         F.col("key").alias("path"), F.col("outcome").alias("copy_outcome"), F.col("error").alias("copy_error"))
-    write_inventory(inventory_rows(plan, scan_time), outputs.inventory_dir, run)
-    copied = (plan.join(outcomes.filter(F.col("copy_outcome") == "DONE"), "path", "left_semi")
-              .select("sha256").distinct())
-    _write_run(copied, outputs.ledger_dir, run)
-    _write_run(scan_summary(plan).withColumn("scan_time", F.lit(scan_time).cast("timestamp")),
+    planned = plan.join(outcomes, "path", "left")
+    failed = F.col("copy_outcome").eqNullSafe("FAILED")
+    if outputs.failures_dir:
+        _write_run(planned.filter(failed).select("path", "destination", "sha256", F.col("copy_error").alias("error")),
+                   outputs.failures_dir, run)
+    done = materialize(planned.withColumns({
+        "action": F.when(failed, F.lit(S.ERROR_READ)).otherwise(F.col("action")),
+        "sha256": F.when(~failed, F.col("sha256")), "destination": F.when(~failed, F.col("destination"))}), "normalize-done")
+    write_inventory(inventory_rows(done, scan_time), outputs.inventory_dir, run)
+    _write_run(done.filter(F.col("copy_outcome") == "DONE").select("sha256").distinct(), outputs.ledger_dir, run)
+    _write_run(scan_summary(done).withColumn("scan_time", F.lit(scan_time).cast("timestamp")),
                outputs.counters_dir, run)
-    return plan.join(outcomes, "path", "left")
+    return done
 
 
 # ---------------------------------------------------------------- jobs over stored tables

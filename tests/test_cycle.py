@@ -19,7 +19,7 @@ NEW_NAME = "Renamed_Feed_20260105.txt"
 def _tables_with_rename_job(small_tables):
     folder = tempfile.mkdtemp(prefix="cycle-tables-")
     for name in os.listdir(small_tables):
-        shutil.copy(os.path.join(small_tables, name), folder)
+        shutil.copyfile(os.path.join(small_tables, name), os.path.join(folder, name))
     listing = pq.read_table(os.path.join(folder, "share_listing.parquet"))
     rows = listing.to_pylist()
     organized = next(r for r in rows if r["root"].rstrip("/").endswith("/organized") and len(r["dir_segs"]) == 3)
