@@ -63,8 +63,6 @@ def _copy_hashed(source: str, target: str) -> str:
         for chunk in iter(lambda: read.read(READ_CHUNK), b""):
             digest.update(chunk)
             write.write(chunk)
-        write.flush()
-        os.fsync(write.fileno())
     return digest.hexdigest().upper()
 
 
