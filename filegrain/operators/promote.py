@@ -159,6 +159,17 @@ def stage_claims(jobs: DataFrame) -> DataFrame:
     return j.withColumn("stage_winner", F.col("detail_id") == F.col("_first")).drop("_k", "_first")
 
 
+def stage_path_clashes(jobs: DataFrame, stage_root: str) -> DataFrame:
+    """Jobs that would land on the stage path of an earlier job, ignoring case, with the job that wins.
+
+    Jobs outside the organized area have no stage path and never clash."""
+    inside = with_stage_path(jobs.filter(archive_path("current_path").isNotNull()), stage_root)
+    placed = inside.filter(F.col("stage_path").isNotNull()).select("detail_id", "stage_path", F.lower("stage_path").alias("_k"))
+    winners = placed.groupBy("_k").agg(F.min("detail_id").alias("winner_id"))
+    return placed.join(winners, "_k").filter(F.col("detail_id") > F.col("winner_id")).select(
+        "detail_id", "winner_id", "stage_path")
+
+
 def upload_outcomes(queue: DataFrame, stage_root: str) -> DataFrame:
     """Planned outcome of every queued job: stage and archive paths, outcome and error.
 

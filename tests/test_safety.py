@@ -1,11 +1,12 @@
 """Moves and copies that stop half-way or meet changed files, deep trees, and tables of several files."""
 
+import datetime as dt
 import hashlib
 import os
 
 import pytest
 
-from filegrain.operators.promote import resolve_name_collisions, upload_outcomes
+from filegrain.operators.promote import resolve_name_collisions, stage_path_clashes, upload_outcomes
 from filegrain.operators.transfer import COPY, MOVE, transfer
 from filegrain.sources.listing import roots_frame, scan_share
 from filegrain.streaming.intake import table_stream
@@ -81,3 +82,13 @@ def test_files_outside_the_organized_area_are_not_archived(spark):
     queue = spark.createDataFrame([(1, "//h/elsewhere/a.txt", "a.txt", ".txt", None, None)], columns)
     row = upload_outcomes(queue, "/stage").first()
     assert (row["outcome"], row["error"], row["archive_path"]) == ("FAILED", "Path outside organized root", None)
+
+
+def test_the_first_job_of_a_stage_path_wins_whatever_the_case(spark):
+    folder = "//h/curated/organized/S1/Acme/2026_11/"
+    names = ["new-daily 20261105.txt", "NEW_daily_20261105.TXT", "other_20261105.txt"]
+    rows = [(i, folder + name, name, ".txt", dt.datetime(2026, 11, 5)) for i, name in enumerate(names, 1)]
+    rows += [(i, "//h/elsewhere/a.txt", "a.txt", ".txt", dt.datetime(2026, 11, 5)) for i in (8, 9)]
+    jobs = spark.createDataFrame(rows, "detail_id long, current_path string, current_file_name string, "
+                                       "file_extension string, last_modified timestamp")
+    assert [(r["detail_id"], r["winner_id"]) for r in stage_path_clashes(jobs, "/stage").collect()] == [(2, 1)]
