@@ -146,8 +146,7 @@ def route_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviewer renames patched into the detail table: one row per detail row with
-    its key, the patched name and updater, and its file status."""
+    """The whole detail table with the newest rename request of each file patched in."""
     t = ReviewTables(spark, tables_dir)
     known = t.details.select("detail_id").distinct()
     renames = (V.distinct_decisions(t.decisions).filter(F.col("action") == "RENAME")
@@ -155,8 +154,7 @@ def patch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                .groupBy("detail_id").agg(F.max_by(F.struct("new_name", "decided_by"), "seq").alias("c"))
                .select("detail_id", F.col("c.new_name").alias("current_file_name"),
                        F.col("c.decided_by").alias("updated_by")))
-    patched = V.patch_records(t.details, renames, "detail_id", ["current_file_name", "updated_by"])
-    return patched.select("detail_id", "current_file_name", "updated_by", "file_status")
+    return V.patch_records(t.details, renames, "detail_id", ["current_file_name", "updated_by"])
 
 
 def review_events(decisions: DataFrame, folded: DataFrame, folders: DataFrame) -> DataFrame:
@@ -479,9 +477,8 @@ WITH {_DECISIONS}, renames AS (
         FROM decisions WHERE action = 'RENAME' AND detail_id IN (SELECT detail_id FROM file_details)
     ) WHERE newest = 1
 )
-SELECT f.detail_id,
-       CASE WHEN r.detail_id IS NOT NULL THEN r.new_name ELSE f.current_file_name END AS current_file_name,
-       CASE WHEN r.detail_id IS NOT NULL THEN r.decided_by ELSE f.updated_by END AS updated_by,
-       f.file_status
+SELECT f.* REPLACE (
+    CASE WHEN r.detail_id IS NOT NULL THEN r.new_name ELSE f.current_file_name END AS current_file_name,
+    CASE WHEN r.detail_id IS NOT NULL THEN r.decided_by ELSE f.updated_by END AS updated_by)
 FROM file_details f LEFT JOIN renames r ON r.detail_id = f.detail_id
 """
