@@ -2,10 +2,9 @@
 
 Parquet tables have no UPDATE, so every decision is a patch: the decisions
 are joined to the rows they target and new column values are chosen with
-``when``. Decisions on one file are folded in ``seq`` order with
-``aggregate`` over the file's sorted decisions, since approve-then-reject
-differs from reject-then-approve and a folder decision is not a last-wins
-update.
+``when``. Approve-then-reject differs from reject-then-approve, and a folder
+decision is not a last-wins update; :func:`fold_decisions` says how a file's
+decisions combine.
 """
 
 from __future__ import annotations
@@ -148,97 +147,80 @@ def recent_activity(by_folder: DataFrame, k: int = 100) -> DataFrame:
 
 # ---------------------------------------------------------------- decisions
 
-NO_GUARD = "none"
-FOLDER_GUARD = "folder"
-FILE_GUARD = "file"
-
-
-def _decision_targets(decisions: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per (decision, detail it targets): folder decisions reach every
-    detail of their folder, file decisions their detail."""
-    d = details.select("detail_id", F.col("folder_id").alias("detail_folder")).dropDuplicates(["detail_id"])
-    folder_level = (decisions.filter(F.col("detail_id").isNull() & (F.col("action") != "RENAME"))
-                    .drop("detail_id")
-                    .join(d.withColumnRenamed("detail_folder", "folder_id"), "folder_id")
-                    .withColumn("scope", F.lit(FOLDER_GUARD)))
-    file_level = (decisions.filter(F.col("detail_id").isNotNull()).join(d, "detail_id", "left_semi")
-                  .withColumn("scope", F.lit(FILE_GUARD)))
-    cols = ["seq", "action", "folder_id", "detail_id", "new_name", "reason", "decided_by", "decided_at",
-            "scope"]
-    return folder_level.select(*cols).unionByName(file_level.select(*cols))
-
-
-def _state_columns():
-    return ["file_status", "approval_status", "rename_status", "ingestion_status", "current_file_name",
-            "rejection_reason", "approved_by", "approved_date", "rejected_by", "rejected_date",
-            "renamed_by", "renamed_date", "updated_by", "updated_date"]
-
-
-def _apply(state: Column, d: Column) -> Column:
-    """The state of a file after one decision (a step of the fold)."""
-    fs = state["file_status"]
-    guarded_folder = fs.isNull() | ~fs.isin(S.APPROVED, S.REJECTED, S.AUTO_REJECTED)
-    guarded_file = fs.isNull() | (fs != S.AUTO_REJECTED)
-    allowed = F.when(d["scope"] == FOLDER_GUARD, guarded_folder).otherwise(guarded_file)
-    action = d["action"]
-    name = trim_ws(d["new_name"])
-    is_rename = (action == "RENAME") & (d["scope"] == FILE_GUARD) & ~is_blank(d["new_name"])
-    approve = (action == "APPROVE") & allowed
-    reject = (action == "REJECT") & allowed
-    default_reason = F.when(d["scope"] == FOLDER_GUARD, F.lit(S.DEFAULT_FOLDER_REJECT_REASON)) \
-        .otherwise(F.lit(S.DEFAULT_FILE_REJECT_REASON))
-    reason = F.when(d["reason"].isNull() | (d["reason"] == ""), default_reason).otherwise(d["reason"])
-    changed = approve | reject | is_rename
-
-    def pick(col, on_approve=None, on_reject=None, on_rename=None):
-        expr = None
-        for cond, val in ((approve, on_approve), (reject, on_reject), (is_rename, on_rename)):
-            if val is None:
-                continue
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        return state[col] if expr is None else expr.otherwise(state[col])
-
-    by, at = d["decided_by"], d["decided_at"]
-    return F.struct(
-        pick("file_status", F.lit(S.APPROVED), F.lit(S.REJECTED)).alias("file_status"),
-        pick("approval_status", F.lit(S.APPROVED), F.lit(S.REJECTED), F.lit(S.APPROVED)).alias("approval_status"),
-        pick("rename_status", None, None, F.lit(S.READY)).alias("rename_status"),
-        pick("ingestion_status", None, F.lit(S.NOT_REQUIRED)).alias("ingestion_status"),
-        pick("current_file_name", None, None, name).alias("current_file_name"),
-        pick("rejection_reason", None, reason).alias("rejection_reason"),
-        pick("approved_by", by).alias("approved_by"),
-        pick("approved_date", at).alias("approved_date"),
-        pick("rejected_by", None, by).alias("rejected_by"),
-        pick("rejected_date", None, at).alias("rejected_date"),
-        pick("renamed_by", None, None, by).alias("renamed_by"),
-        pick("renamed_date", None, None, at).alias("renamed_date"),
-        pick("updated_by", by, by, by).alias("updated_by"),
-        pick("updated_date", at, None, None).alias("updated_date"),
-        (state["changed"] | changed).alias("changed"),
-        F.array_union(state["applied"], F.when(changed, F.array(d["seq"])).otherwise(
-            F.array().cast("array<bigint>"))).alias("applied"),
-    )
+STATE_COLUMNS = ["file_status", "approval_status", "rename_status", "ingestion_status", "current_file_name",
+                 "rejection_reason", "approved_by", "approved_date", "rejected_by", "rejected_date", "renamed_by",
+                 "renamed_date", "updated_by", "updated_date"]
 
 
 def fold_decisions(details: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Final state of every detail targeted by a decision, decisions applied in seq order.
+    """Final state of every detail that a decision names, decisions applied in seq order.
 
-    Returns the detail's new state columns plus ``changed`` (some decision
-    applied) and ``applied`` (the seqs that changed it).
+    A folder decision changes only files not yet approved, rejected or auto-rejected, and leaves them
+    approved or rejected. So at most one can change a file: the first of its folder, unless the file was
+    decided on its own before. All else is the latest approval, rejection and rename of the file itself,
+    which one aggregate finds. Blank renames are ignored.
+
+    Returns the detail's new state columns, ``changed`` (some decision applied) and ``folder_seq`` (the
+    folder decision that applied, or null).
     """
-    decisions = distinct_decisions(decisions)
-    targets = _decision_targets(decisions, details)
-    per_detail = (targets.groupBy("detail_id")
-                  .agg(F.array_sort(F.collect_list(F.struct(
-                      "seq", "action", "scope", "new_name", "reason", "decided_by", "decided_at"))).alias("ds")))
-    cols = _state_columns()
-    base = details.dropDuplicates(["detail_id"]).select("detail_id", "folder_id", *cols)
-    j = base.join(per_detail, "detail_id")
-    init = F.struct(*[F.col(c).alias(c) for c in cols], F.lit(False).alias("changed"),
-                    F.array().cast("array<bigint>").alias("applied"))
-    folded = j.select("detail_id", "folder_id", F.aggregate("ds", init, _apply).alias("s"))
-    return folded.select("detail_id", "folder_id", *[F.col("s")[c].alias(c) for c in cols],
-                         F.col("s.changed").alias("changed"), F.col("s.applied").alias("applied"))
+    whole, action = F.col("detail_id").isNull(), F.col("action")
+    default = F.when(whole, F.lit(S.DEFAULT_FOLDER_REJECT_REASON)).otherwise(F.lit(S.DEFAULT_FILE_REJECT_REASON))
+    made = distinct_decisions(decisions).select("folder_id", "detail_id", "seq", "action", F.struct(
+        "seq", "action", trim_ws("new_name").alias("new_name"),
+        F.when(F.coalesce("reason", F.lit("")) == "", default).otherwise(F.col("reason")).alias("reason"),
+        "decided_by", "decided_at").alias("d")).filter((action != "RENAME") | ~is_blank("d.new_name"))
+    by_folder = made.filter(whole & (action != "RENAME")).groupBy("folder_id").agg(F.min_by("d", "seq").alias("_folder"))
+
+    def latest(kind: str) -> Column:
+        return F.max_by("d", F.when(action == kind, F.col("seq")))
+
+    by_file = made.filter(~whole).groupBy("detail_id").agg(
+        F.min(F.when(action != "RENAME", F.col("seq"))).alias("_first"), latest("APPROVE").alias("_approve"),
+        latest("REJECT").alias("_reject"), latest("RENAME").alias("_rename"))
+
+    status = F.coalesce("file_status", F.lit(""))
+    named = (details.dropDuplicates(["detail_id"]).select("detail_id", "folder_id", *STATE_COLUMNS)
+             .join(by_file.withColumn("_named", F.lit(True)), "detail_id", "left").join(by_folder, "folder_id", "left")
+             .filter(F.col("_named") | F.col("_folder").isNotNull()))
+    free = status != S.AUTO_REJECTED
+    applies = (~status.isin(S.APPROVED, S.REJECTED, S.AUTO_REJECTED)
+               & (F.col("_first").isNull() | (F.col("_folder.seq") < F.col("_first"))))
+    named = named.withColumn("_folder", F.when(applies, F.col("_folder")))
+
+    def last_of(kind: str, own: str) -> Column:
+        # Structs compare by their first field, the seq, and greatest skips nulls.
+        return F.greatest(F.when(F.col("_folder.action") == kind, F.col("_folder")), F.when(free, F.col(own)))
+
+    named = named.withColumns({"_approve": last_of("APPROVE", "_approve"), "_reject": last_of("REJECT", "_reject")})
+    named = named.withColumn("_decided", F.greatest("_approve", "_reject"))
+    named = named.withColumn("_last", F.greatest("_decided", "_rename"))
+
+    def after(decision: str, value, column: str) -> Column:
+        return F.when(F.col(decision).isNotNull(), value).otherwise(F.col(column)).alias(column)
+
+    def outcome(decision: str) -> Column:
+        return F.when(F.col(decision)["action"] == "REJECT", F.lit(S.REJECTED)).otherwise(F.lit(S.APPROVED))
+
+    return named.select(
+        "detail_id", "folder_id",
+        after("_decided", outcome("_decided"), "file_status"), after("_last", outcome("_last"), "approval_status"),
+        after("_rename", F.lit(S.READY), "rename_status"), after("_reject", F.lit(S.NOT_REQUIRED), "ingestion_status"),
+        after("_rename", F.col("_rename.new_name"), "current_file_name"),
+        after("_reject", F.col("_reject.reason"), "rejection_reason"),
+        *[after(f"_{verb}", F.col(f"_{verb}.decided_{part}"), f"{state}_{column}")
+          for verb, state in (("approve", "approved"), ("reject", "rejected"), ("rename", "renamed"), ("last", "updated"))
+          for part, column in (("by", "by"), ("at", "date"))],
+        F.col("_last").isNotNull().alias("changed"), F.col("_folder.seq").alias("folder_seq"))
+
+
+def applied_decisions(decisions: DataFrame, folded: DataFrame) -> DataFrame:
+    """Decisions that changed at least one file, given the states that :func:`fold_decisions` found."""
+    made = distinct_decisions(decisions)
+    free = F.coalesce("file_status", F.lit("")) != S.AUTO_REJECTED
+    own = made.join(folded.select("detail_id", free.alias("_free")), "detail_id").filter(
+        F.when(F.col("action") == "RENAME", ~is_blank("new_name")).otherwise(F.col("_free")))
+    seqs = own.select("seq").unionByName(folded.select(F.col("folder_seq").alias("seq")).distinct())
+    return made.join(seqs, "seq", "left_semi")
 
 
 def _latest_per(decisions: DataFrame, key: str) -> DataFrame:

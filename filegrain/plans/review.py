@@ -159,8 +159,7 @@ def patch_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_events(decisions: DataFrame, folded: DataFrame, folders: DataFrame) -> DataFrame:
     """One audit event per decision that changed at least one file."""
-    applied = folded.select(F.explode("applied").alias("seq")).distinct()
-    d = V.distinct_decisions(decisions).join(applied, "seq", "left_semi")
+    d = V.applied_decisions(decisions, folded)
     f = folders.select("folder_id", "header_id").dropDuplicates(["folder_id"])
     d = d.join(f, "folder_id", "left")
     whole = F.col("detail_id").isNull()
