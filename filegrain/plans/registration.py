@@ -3,8 +3,8 @@
 A pass discovers system/client/month folders under the organized root, gets
 or creates their header and folder rows, validates files whose content hash
 is new, appends their detail rows and sends invalid ones to quarantine. The
-plan (:func:`registration_plan`) is pure; :func:`run_registration` writes the
-new rows and events and moves the invalid files.
+plan (:func:`registration_plan`) is pure; ``steps.run_registration`` moves the
+invalid files and adds the new rows and events.
 """
 
 from __future__ import annotations
@@ -26,12 +26,10 @@ from filegrain.sources import tables as T
 
 def organized_hashed(listing: DataFrame) -> DataFrame:
     """Newest row per organized path with its content hash (bytes hashed in the
-    scan stage). A listing may carry a ``sha256`` already known for rows without
-    bytes, such as files a pass has just copied and verified."""
-    known = F.upper(F.col("sha256")) if "sha256" in listing.columns else F.lit(None).cast("string")
-    rows = T.organized_rows(listing).select(
-        *T.LISTING_COLUMNS, (F.col("content").isNotNull() | known.isNotNull()).alias("readable"),
-        F.coalesce(content_hash("content"), known).alias("sha256"))
+    scan stage). A listing may carry a known ``sha256`` beside or in place of the bytes."""
+    digests = {"content": content_hash("content"), "sha256": F.upper("sha256")}
+    digest = F.coalesce(*[value for name, value in digests.items() if name in listing.columns])
+    rows = T.organized_rows(listing).select(*T.LISTING_COLUMNS, digest.isNotNull().alias("readable"), digest.alias("sha256"))
     return T.latest_per_path(rows)
 
 
@@ -79,13 +77,13 @@ def registration_plan(listing: DataFrame, headers: DataFrame, folders: DataFrame
 
 def folder_summary(files: DataFrame) -> DataFrame:
     """Per discovered folder: total, registered, auto_rejected, quarantined,
-    failed and duplicate files of the pass."""
+    failed and duplicate files of the pass. ``files`` has ``result`` and ``quarantined``."""
     r = F.col("result")
     return files.groupBy("folder_path").agg(
         F.count(F.lit(1)).cast("long").alias("total"),
         F.count_if(r == "REGISTERED").cast("long").alias("registered"),
         F.count_if(r == "AUTO_REJECTED").cast("long").alias("auto_rejected"),
-        F.count_if(r == "AUTO_REJECTED").cast("long").alias("quarantined"),
+        F.count_if("quarantined").cast("long").alias("quarantined"),
         F.count_if(r == "FAILED").cast("long").alias("failed"),
         F.count_if(r == "DUPLICATE").cast("long").alias("duplicate"))
 
@@ -171,21 +169,12 @@ def register_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "file_hash", "detail_id", "folder_id", "file_status")
 
 
-def register_organized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One registration pass: the new detail rows with their validation and status."""
-    t = ControlTables(spark, tables_dir)
-    plan = registration_plan(t.listing, t.headers, t.folders, t.details, Rules(), t.now)
-    files = plan["files"].select("path", "folder_path")
-    return plan["details"].join(files, "path").select(
-        F.col("path").alias("original_path"), "file_hash", "validation_message", "file_status",
-        "approval_status", "folder_path")
-
-
 def folder_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder counts of one registration pass."""
     t = ControlTables(spark, tables_dir)
     plan = registration_plan(t.listing, t.headers, t.folders, t.details, Rules(), t.now)
-    return folder_summary(plan["files"])
+    planned = plan["files"].withColumn("quarantined", F.col("result") == "AUTO_REJECTED")
+    return folder_summary(planned)
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,15 +182,6 @@ def review_events(decisions: DataFrame, folded: DataFrame, folders: DataFrame) -
         F.lit(S.REVIEW_PROCESS).alias("process_name"))
 
 
-def apply_review_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final state of every file changed by the reviewer decisions, applied in seq order."""
-    t = ReviewTables(spark, tables_dir)
-    folded = V.fold_decisions(t.details, t.decisions)
-    return folded.filter("changed").select(
-        "detail_id", "file_status", "approval_status", "rename_status", "current_file_name",
-        "rejection_reason")
-
-
 def log_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review events that applying the decisions appends to the audit table."""
     t = ReviewTables(spark, tables_dir)

@@ -1,66 +1,122 @@
-"""One incremental pass over a copy of the small tables with one added rename job."""
+"""The steps that move files, on an invented organized area in a temporary folder."""
 
 import datetime as dt
+import hashlib
 import os
-import shutil
-import tempfile
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from filegrain import status as S
-from filegrain.plans.cycle import IntakeCycle
-
-NEW_ID = 990000000001
-NEW_NAME = "Renamed_Feed_20260105.txt"
-
-
-def _tables_with_rename_job(small_tables):
-    folder = tempfile.mkdtemp(prefix="cycle-tables-")
-    for name in os.listdir(small_tables):
-        shutil.copyfile(os.path.join(small_tables, name), os.path.join(folder, name))
-    listing = pq.read_table(os.path.join(folder, "share_listing.parquet"))
-    rows = listing.to_pylist()
-    organized = next(r for r in rows if r["root"].rstrip("/").endswith("/organized") and len(r["dir_segs"]) == 3)
-    original = organized["path"]
-    quarantined = original.replace("/organized/", "/quarantine/", 1)
-    # A made-up quarantined copy of an organized file, listed under the quarantine root.
-    copy = dict(organized, path=quarantined, root=organized["root"].replace("/organized", "/quarantine"),
-                dir_segs=[], content=b"made up for the test\n", size_bytes=21)
-    pq.write_table(pa.Table.from_pylist(rows + [copy], schema=listing.schema),
-                   os.path.join(folder, "share_listing.parquet"))
-    details = pq.read_table(os.path.join(folder, "file_details.parquet"))
-    drows = details.to_pylist()
-    job = dict(drows[0], detail_id=NEW_ID, file_hash="AB" * 32, original_file_name=organized["file_name"],
-               current_file_name=NEW_NAME, original_path=original, current_path=quarantined,
-               quarantine_path=quarantined, stage_path="", archive_path="", file_status=S.AUTO_REJECTED,
-               approval_status=S.APPROVED, rename_status=S.READY, ingestion_status=S.NOT_STARTED,
-               auto_reject_flag="Y", rename_required_flag="Y", error_message="",
-               last_modified=dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc))
-    pq.write_table(pa.Table.from_pylist(drows + [job], schema=details.schema),
-                   os.path.join(folder, "file_details.parquet"))
-    return folder, original
-
-
-def test_renamed_file_uploads_in_the_same_pass(spark, small_tables):
-    folder, original = _tables_with_rename_job(small_tables)
-    cycle = IntakeCycle(spark, folder)
-    cycle.normalize()
-    cycle.register()
-    cycle.rename()
-    after_rename = cycle.details.filter(F.col("detail_id") == NEW_ID).first()
-    assert after_rename.rename_status == S.COMPLETED and after_rename.file_status == S.READY_FOR_UPLOAD
-    assert after_rename.current_path == original.rsplit("/", 1)[0] + "/" + NEW_NAME
-    cycle.upload()
-    done = cycle.details.filter(F.col("detail_id") == NEW_ID).first()
-    assert done.file_status == S.ARCHIVED and done.ingestion_status == S.COMPLETED
-    assert "/archive/" in done.current_path and done.current_path.endswith(NEW_NAME)
-    listed = {r.path for r in cycle.listing.select("path").collect()}
-    assert done.current_path in listed and after_rename.current_path not in listed
-
-    cycle.record_events()
-    events = cycle.activity.filter(F.col("detail_id") == NEW_ID).select("activity_type", "activity_status").collect()
-    assert sorted(map(tuple, events)) == [(S.RENAME, S.SUCCESS), (S.UPLOAD, S.SUCCESS)]
-    new = cycle.save(cycle.events[0], "check")
-    assert new.select("activity_id").distinct().count() == new.count()
+from filegrain.plans import steps
+from filegrain.sources import control as K
+
+NOW = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+WRITTEN = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+LISTING = ("path string, root string, pinned_system string, dir_segs array<string>, file_name string, size_bytes long, "
+           "mtime timestamp, listed_at timestamp, sha256 string")
+DECISIONS = ("seq long, action string, folder_id long, detail_id long, new_name string, reason string, "
+             "decided_by string, decided_at timestamp")
+# Made-up client files: one good, one without a date in its name, one of no data type.
+FILES = {"claims_20260105.txt": b"made up claims", "undated.txt": b"made up members", "notes_20260105.exe": b"made up notes"}
+
+
+@pytest.fixture()
+def area(spark, tmp_path):
+    root = f"{tmp_path}/curated/organized"
+    folder = f"{root}/SYS/Acme/2026_01"
+    os.makedirs(folder)
+    rows = []
+    for name, content in FILES.items():
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(content)
+        rows.append((f"{folder}/{name}", root, None, ["SYS", "Acme", "2026_01"], name, len(content), WRITTEN, WRITTEN,
+                     hashlib.sha256(content).hexdigest().upper()))
+    control = [K.empty_table(spark, name) for name in ("headers", "folders", "details", "activity")]
+    return folder, steps.IntakeTables(spark.createDataFrame(rows, LISTING), *control)
+
+
+def assert_recorded_bytes(tables):
+    """Every registered file lies at its recorded path with its recorded bytes, and the listing knows it."""
+    listed = {r.path for r in tables.listing.collect()}
+    for r in tables.details.collect():
+        with open(r.current_path, "rb") as file:
+            assert hashlib.sha256(file.read()).hexdigest().upper() == r.file_hash
+        assert r.current_path in listed
+
+
+def counted(tables):
+    return [df.count() for df in (tables.listing, tables.headers, tables.folders, tables.details, tables.activity)]
+
+
+def test_a_file_from_registration_to_the_archive(spark, area, tmp_path):
+    folder, tables = area
+    tables, files = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
+    assert {r.file_name: (r.result, r.quarantined) for r in files.collect()} == {
+        "claims_20260105.txt": ("REGISTERED", False), "undated.txt": ("AUTO_REJECTED", True),
+        "notes_20260105.exe": ("AUTO_REJECTED", True)}
+    assert os.listdir(folder) == ["claims_20260105.txt"]
+    assert_recorded_bytes(tables)
+    again, _ = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/again"), NOW + dt.timedelta(days=1))
+    assert counted(again) == counted(tables) == [3, 1, 1, 3, 4]
+
+    ids = {r.original_file_name: (r.folder_id, r.detail_id) for r in tables.details.collect()}
+    decisions = spark.createDataFrame(
+        [(1, "APPROVE", ids["undated.txt"][0], None, None, None, "rev", NOW),
+         (2, "RENAME", *ids["undated.txt"], "claims_20260105.txt", None, "rev", NOW)], DECISIONS)
+    run = steps.StepRun(spark, f"{tmp_path}/review")
+    tables, _ = steps.apply_decisions(tables, decisions, run, NOW)
+    assert tables.folders.select("folder_status", "approved_files").first() == (S.IN_REVIEW, 2)
+    applied = run.part("applied", lambda: None)
+
+    tables, renames = steps.run_renames(tables, steps.StepRun(spark, f"{tmp_path}/rename"), NOW)
+    assert [(r.final_name, r.outcome) for r in renames.collect()] == [("claims_20260105_1.txt", S.SUCCESS)]
+    assert_recorded_bytes(tables)
+    replayed, _ = steps.apply_decisions(tables, decisions, steps.StepRun(spark, f"{tmp_path}/replay"), NOW, applied)
+    assert sorted(replayed.details.collect()) == sorted(tables.details.collect())
+    assert counted(replayed) == counted(tables)
+
+    stage = f"{tmp_path}/stage"
+    tables, uploads = steps.run_uploads(tables, steps.StepRun(spark, f"{tmp_path}/upload"), NOW, stage_root=stage)
+    sent = uploads.filter("outcome = 'ARCHIVED'").collect()
+    # Both have one business date, so both would get one stage name: the lower id wins.
+    assert uploads.count() == 2 and sent and all(os.path.isfile(r.stage_path) for r in sent)
+    assert_recorded_bytes(tables)
+    kinds = {tuple(r) for r in tables.activity.filter("detail_id is not null").select("activity_type").distinct().collect()}
+    assert {(S.RENAME,), (S.UPLOAD,), (S.RENAME_REQUEST,)} <= kinds
+    _, nothing = steps.run_uploads(tables, steps.StepRun(spark, f"{tmp_path}/second"), NOW, stage_root=stage)
+    assert nothing.count() == 0
+
+
+def test_a_failed_move_is_no_success(spark, area, tmp_path):
+    folder, tables = area
+    os.remove(f"{folder}/undated.txt")
+    with open(f"{folder}/notes_20260105.exe", "wb") as file:
+        file.write(b"made up, changed since it was listed")
+    tables, files = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
+    assert files.filter("quarantined").count() == 0
+    stuck = tables.details.filter(F.col("auto_reject_flag") == "Y").collect()
+    assert sorted(r.error_message for r in stuck) == ["Source changed", "Source not found"]
+    assert all(r.current_path == r.original_path and r.quarantine_path == "" for r in stuck)
+
+    approved = tables.details.withColumns({"approval_status": F.lit(S.APPROVED), "file_status": F.lit(S.APPROVED)})
+    tables = steps.replace(tables, details=approved.filter("original_file_name = 'claims_20260105.txt'"))
+    os.remove(f"{folder}/claims_20260105.txt")
+    tables, uploads = steps.run_uploads(tables, steps.StepRun(spark, f"{tmp_path}/up"), NOW, stage_root=f"{tmp_path}/stage")
+    assert uploads.select("outcome", "error").first() == (S.FAILED, "Source not found")
+    assert tables.details.select("file_status", "ingestion_status").first() == (S.FAILED, S.FAILED)
+
+
+def test_a_stopped_step_is_taken_up_again(spark, area, tmp_path, monkeypatch):
+    _, tables = area
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(steps, "move_listed", stop)
+        with pytest.raises(RuntimeError):
+            steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
+    tables, files = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
+    assert files.filter("quarantined").count() == 2
+    assert_recorded_bytes(tables)

@@ -3,7 +3,7 @@ segments there, elsewhere its folder becomes its root."""
 
 import datetime as dt
 
-from filegrain.plans.cycle import move_listed
+from filegrain.plans.steps import move_listed
 
 SCHEMA = ("path string, root string, pinned_system string, dir_segs array<string>, file_name string, "
           "size_bytes long, mtime timestamp, content binary, listed_at timestamp, sha256 string")
@@ -21,7 +21,7 @@ def test_moves_update_paths_roots_and_segments(spark):
         [(f"{org}/S1/Acme/2026_01/a.txt", "//h/curated/archive/S1/Acme/2026_01/a.txt"),
          ("//h/curated/quarantine/S1/Acme/2026_01/c.txt", f"{org}/S1/Acme/2026_01/c_1.txt")],
         "from_path string, to_path string")
-    got = {r.path: r for r in move_listed(listing, moves, org).collect()}
+    got = {r.path: r for r in move_listed(listing, moves).collect()}
     assert set(got) == {f"{org}/S1/Acme/2026_01/b.txt", "//h/curated/archive/S1/Acme/2026_01/a.txt",
                         f"{org}/S1/Acme/2026_01/c_1.txt"}
     archived = got["//h/curated/archive/S1/Acme/2026_01/a.txt"]

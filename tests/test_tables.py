@@ -28,7 +28,7 @@ def test_dedup_one_winner_per_hash(spark, small_tables):
 
 
 def test_registration_is_idempotent_per_hash(spark, small_tables):
-    new = registration.register_organized(spark, small_tables)
+    new = registration.register_details(spark, small_tables)
     assert new.count() == new.select("file_hash").distinct().count()
 
 
