@@ -17,14 +17,10 @@ from pyspark.sql import functions as F
 from filegrain.functions.names import norm_key, trim_ws
 from filegrain.functions.patterns import template_regex
 from filegrain.operators.ranking import global_position
-from filegrain.operators.joins import MAX_BROADCAST_ROWS, bounded, is_small, substrings
+from filegrain.operators.joins import MAX_BROADCAST_ROWS, is_small
 from filegrain.rules import Rules
 
 MIN_CONTAINS_LEN = 4
-# Client keys few enough to compare with every distinct folder name directly;
-# beyond this the substring match runs as an equi-join over substrings, whose
-# cost grows with the names only.
-MAX_LOOP_CLIENT_KEYS = 5_000
 HEADER_SCAN_ROWS = 10
 
 
@@ -160,7 +156,6 @@ class CatalogIndex:
     def __init__(self, catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
         self.catalog = catalog
         self.small = is_small(catalog, max_rows)
-        self.few_clients = self.small and is_small(client_lookup(catalog), MAX_LOOP_CLIENT_KEYS)
 
     def ship(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -204,28 +199,24 @@ def match_client_exact(files: DataFrame, catalog) -> DataFrame:
                        F.col("m.client_key").alias("client_key"), F.col("m.client").alias("client"))
 
 
-def contains_pairs(seg_keys: DataFrame, clients: DataFrame, few_clients: bool = False) -> DataFrame:
+def contains_pairs(seg_keys: DataFrame, clients: DataFrame) -> DataFrame:
     """(seg_key, client_key) pairs where either contains the other, both at least
     four characters long.
 
-    With few client keys (a bounded count), the distinct folder keys are compared
-    with the broadcast client keys directly. Otherwise every substring of each side is
-    joined on equality with the other side, which is exact and needs no
-    nested loop.
+    A text that contains another holds its first four characters, so the sides are
+    joined on those and only the pairs found are compared.
     """
     keys = seg_keys.filter(F.length("seg_key") >= MIN_CONTAINS_LEN)
     cks = clients.select("client_key").filter(F.length("client_key") >= MIN_CONTAINS_LEN)
-    if few_clients:
-        cond = (F.instr(F.col("seg_key"), F.col("client_key")) > 0) | (F.instr(F.col("client_key"), F.col("seg_key")) > 0)
-        return keys.join(F.broadcast(cks), cond).select("seg_key", "client_key").distinct()
-    seg_in_client = (cks.select("client_key", F.explode(substrings(F.col("client_key"), MIN_CONTAINS_LEN))
-                                .alias("seg_key"))
-                     .join(keys, "seg_key"))
-    client_in_seg = (keys.select("seg_key", F.explode(substrings(F.col("seg_key"), MIN_CONTAINS_LEN))
-                                 .alias("client_key"))
-                     .join(bounded(cks), "client_key"))
-    return (seg_in_client.select("seg_key", "client_key")
-            .unionByName(client_in_seg.select("seg_key", "client_key")).distinct())
+
+    def holding(outer: DataFrame, long: str, inner: DataFrame, short: str) -> DataFrame:
+        starts = F.sequence(F.lit(1), F.length(long) - MIN_CONTAINS_LEN + 1)
+        pieces = F.array_distinct(F.transform(starts, lambda i: F.substr(F.col(long), i, F.lit(MIN_CONTAINS_LEN))))
+        return (outer.select(long, F.explode(pieces).alias("_piece"))
+                .join(inner.select(short, F.substring(short, 1, MIN_CONTAINS_LEN).alias("_piece")), "_piece")
+                .filter(F.contains(long, short)).select("seg_key", "client_key"))
+
+    return holding(keys, "seg_key", cks, "client_key").unionByName(holding(cks, "client_key", keys, "seg_key")).distinct()
 
 
 def match_client_contains(files: DataFrame, catalog, exact: DataFrame | None = None) -> DataFrame:
@@ -237,7 +228,7 @@ def match_client_contains(files: DataFrame, catalog, exact: DataFrame | None = N
         exact = match_client_exact(files, index)
     segs = folder_segments(files.join(exact.select("path"), "path", "left_anti")) \
         .withColumn("seg_key", norm_key("seg"))
-    pairs = contains_pairs(segs.select("seg_key").distinct(), clients, index.few_clients)
+    pairs = contains_pairs(segs.select("seg_key").distinct(), clients)
     pairs = pairs.join(clients.select("client_key", "client", "key_ord"), "client_key")
     hits = segs.join(pairs, "seg_key")
     order = F.struct(-F.length("client_key"), F.col("pos"), F.col("key_ord"))
@@ -277,7 +268,7 @@ def segment_info(names: DataFrame, catalog, allow_contains: bool = True) -> Data
                                  F.col("client_key").alias("exact_key")), "seg_key", "left"))
     if allow_contains:
         loose = info.filter(F.col("exact_key").isNull()).select("seg_key").distinct()
-        pairs = contains_pairs(loose, clients, index.few_clients).join(
+        pairs = contains_pairs(loose, clients).join(
             clients.select("client_key", "client", "client_system", "key_ord"), "client_key")
         best = pairs.groupBy("seg_key").agg(F.min(F.struct(
             (-F.length("client_key")).alias("neg_len"), F.col("key_ord"), F.col("client_key"),

@@ -1,4 +1,4 @@
-"""Join helpers with a checked broadcast.
+"""The size check before a broadcast.
 
 A side is broadcast only after a bounded count proves it small; beyond the
 bound the same join runs as a shuffle join, and adaptive execution may still
@@ -8,7 +8,6 @@ pick a broadcast at run time from real sizes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Rows of a reference table (catalog, lookups) that may be shipped to every task.
 MAX_BROADCAST_ROWS = 200_000
@@ -17,20 +16,3 @@ MAX_BROADCAST_ROWS = 200_000
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def substrings(key, min_len: int):
-    """Every substring of ``key`` of at least ``min_len`` characters, as an array."""
-    n = F.length(key)
-    starts = F.sequence(F.lit(1), F.greatest(n - F.lit(min_len - 1), F.lit(1)))
-    return F.filter(
-        F.flatten(F.transform(
-            starts,
-            lambda s: F.transform(F.sequence(F.lit(min_len), F.greatest(n - s + 1, F.lit(min_len))),
-                                  lambda m: key.substr(s, m)))),
-        lambda t: F.length(t) >= min_len)

@@ -23,6 +23,7 @@ from filegrain.functions.paths import content_hash
 from filegrain.operators import audit as A
 from filegrain.operators import promote as P
 from filegrain.operators import review as V
+from filegrain.operators.register import assign_new_ids
 from filegrain.operators.transfer import COPY, MOVE, transfer
 from filegrain.plans.registration import folder_summary, registration_plan
 from filegrain.plans.review import review_events
@@ -261,3 +262,35 @@ def apply_decisions(tables: IntakeTables, decisions: DataFrame, run: StepRun, no
     seqs = decisions.select("seq").distinct()
     run.part("applied", lambda: seqs if applied is None else applied.select("seq").unionByName(seqs))
     return new, decided
+
+
+def register_loads(uploads: DataFrame, before: IntakeTables, clients: DataFrame, loads: DataFrame, run: StepRun,
+                   now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Hand each newly uploaded content to the downstream pipeline as one pending landing load.
+
+    ``uploads`` are the outcomes of an upload run and ``before`` the tables it started from: content that
+    was archived by then is already handed over. A file's client is the lowest configured id named like the
+    client of its folder; the part ``unconfigured`` lists uploaded files that have none. Returns the landing
+    loads with the new ones, and the new ones. Content that ``loads`` has by ``source_file_hash`` is left out.
+    """
+    ids = clients.groupBy(F.col("display_name").alias("client_code")).agg(F.min("client_id").alias("client_id"))
+    owners = (before.folders.select("folder_id", "header_id").join(before.headers.select("header_id", "client_code"), "header_id")
+              .join(ids, "client_code", "left").select("folder_id", "client_code", "client_id"))
+    digest = F.upper("file_hash").alias("source_file_hash")
+    sent = run.part("sent", lambda: uploads.filter(F.col("outcome") == P.UPLOADED).select(
+        "detail_id", last_segment("stage_path").alias("source_file_name")).join(
+        before.details.select("detail_id", "folder_id", digest), "detail_id").join(owners, "folder_id", "left"))
+    run.part("unconfigured", lambda: sent.filter(F.col("client_id").isNull()))
+
+    def new() -> DataFrame:
+        known = before.details.filter(F.col("file_status") == S.ARCHIVED).select(digest)
+        if "source_file_hash" in loads.columns:
+            known = known.unionByName(loads.select("source_file_hash"))
+        first = (sent.filter(F.col("client_id").isNotNull()).join(known, "source_file_hash", "left_anti")
+                 .groupBy("source_file_hash").agg(F.min(F.struct("detail_id", "client_id", "source_file_name")).alias("f"))
+                 .select("source_file_hash", "f.*", F.lit(S.PENDING).alias("status")))
+        return assign_new_ids(first, "load_id", ["source_file_hash"], loads, now)
+
+    added = run.part("new_loads", new)
+    stamped = added.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    return run.part("landing_loads", lambda: loads.unionByName(stamped, allowMissingColumns=True)), added

@@ -58,12 +58,13 @@ def test_exact_and_contains(spark, catalog):
     assert "/s/Elm Street/c.txt" not in contains and "/s/x/alder/a.txt" not in contains
 
 
-def test_contains_large_catalog_path_agrees(spark, catalog):
-    keys = spark.createDataFrame([("ALDER CLINIC EAST",), ("ELM STREET",), ("ALD",)], "seg_key string")
-    clients = C.client_lookup(catalog)
-    small = {tuple(r) for r in C.contains_pairs(keys, clients, True).collect()}
-    large = {tuple(r) for r in C.contains_pairs(keys, clients, False).collect()}
-    assert small == large == {("ALDER CLINIC EAST", "ALDER"), ("ALDER CLINIC EAST", "ALDER CLINIC")}
+def test_contains_pairs_are_all_containments(spark):
+    folders = ["ALDER CLINIC EAST", "ELM STREET", "ALD", "ELM ELM ELM", "CLIN", "ELMS", ""]
+    clients = ["ALDER CLINIC", "ELM STREET NORTH", "ELM", "ELM ELM", "CLINIC", "AAAA"]
+    got = C.contains_pairs(spark.createDataFrame([(f,) for f in folders], "seg_key string"),
+                           spark.createDataFrame([(c,) for c in clients], "client_key string")).collect()
+    want = {(f, c) for f in folders for c in clients if min(len(f), len(c)) >= 4 and (f in c or c in f)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
 def test_feed_needs_exactly_one_pair(spark, catalog):

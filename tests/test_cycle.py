@@ -120,3 +120,25 @@ def test_a_stopped_step_is_taken_up_again(spark, area, tmp_path, monkeypatch):
     tables, files = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
     assert files.filter("quarantined").count() == 2
     assert_recorded_bytes(tables)
+
+
+def test_one_load_for_each_new_content(spark, tmp_path):
+    # Made-up uploads: 1 and 2 hold the same bytes, 3 was handed over before as 4, 5 has no configured client.
+    details = spark.createDataFrame([(2, 10, "AA", S.APPROVED), (1, 10, "aa", S.APPROVED), (3, 10, "BB", S.APPROVED),
+                                     (4, 10, "bb", S.ARCHIVED), (5, 11, "AA", S.APPROVED), (6, 10, "CC", S.APPROVED)],
+                                    "detail_id long, folder_id long, file_hash string, file_status string")
+    folders = spark.createDataFrame([(10, 1), (11, 2)], "folder_id long, header_id long")
+    headers = spark.createDataFrame([(1, "ACME"), (2, "OTHER")], "header_id long, client_code string")
+    clients = spark.createDataFrame([(8, "ACME"), (7, "ACME"), (6, "acme")], "client_id long, display_name string")
+    loads = spark.createDataFrame([(1, 7, "COMPLETE", NOW)], "load_id long, client_id long, status string, loaded_at timestamp")
+    uploads = spark.createDataFrame([(i, f"stage://s/f{i}.txt", "ARCHIVED" if i < 6 else S.FAILED) for i in (1, 2, 3, 5, 6)],
+                                    "detail_id long, stage_path string, outcome string")
+    before = steps.IntakeTables(None, headers, folders, details, None)
+    run = steps.StepRun(spark, f"{tmp_path}/loads")
+    after, new = steps.register_loads(uploads, before, clients, loads, run, NOW)
+    assert [(r.source_file_hash, r.detail_id, r.client_id, r.source_file_name, r.status) for r in new.collect()] == [
+        ("AA", 1, 7, "f1.txt", S.PENDING)]
+    assert after.count() == 2
+    assert [r.detail_id for r in run.part("unconfigured", lambda: None).collect()] == [5]
+    again, none = steps.register_loads(uploads, before, clients, after, steps.StepRun(spark, f"{tmp_path}/again"), NOW)
+    assert none.count() == 0 and again.count() == 2
