@@ -51,11 +51,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics reach their target shares of the words."""
+    """Sample documents so that sources, languages and topics reach their target shares of the words.
+
+    Documents of rare combinations may come several times, each time as a row of its own."""
     rows = with_row(docs)
     columns = {"_source": F.col("source"), "_lang": F.col("lang"), "_topic": topic_of()}
-    kept = sample_to_targets(rows, columns, id_col=ROW).where("kept").select(ROW)
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    sampled = sample_to_targets(rows, columns, id_col=ROW).where("kept")
+    copies = sampled.groupBy(ROW).agg(F.max("copies").alias("_copies"))
+    repeated = rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.drop(ROW, "_copies", "_copy")
 
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

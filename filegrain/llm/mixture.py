@@ -2,7 +2,8 @@
 
 Iterative proportional fitting: the words in every combination of the columns
 are scaled to the targets of one column after the other until all hold at once.
-How much a combination was scaled becomes the probability of its documents.
+How much a combination was scaled becomes how often each of its documents is
+expected in the sample: rare ones may come more than once.
 Everything is DataFrame work on one row per combination.
 """
 
@@ -53,31 +54,19 @@ def rake(cells: DataFrame, columns: list[str], tolerance: float = 1e-4, most_pas
     return weighted
 
 
-def calibrated_scale(raked: DataFrame, keep_share: float) -> float:
-    """The s for which keeping min(1, s * weight / words) of each combination keeps ``keep_share`` of all words.
-
-    Combinations that reach 1 are kept whole; the others share what is left, until no more reach it."""
-    total = raked.agg(F.sum("words")).first()[0] or 0
-    scale, full = 0.0, -1
-    while True:
-        whole = F.col("weight") * scale >= F.col("words")
-        row = raked.agg(F.sum(F.when(whole, F.col("words")).otherwise(0)).alias("full"),
-                        F.sum(F.when(~whole, F.col("weight")).otherwise(0)).alias("open")).first()
-        if not row["open"] or row["full"] == full:
-            return scale
-        full, scale = row["full"], (keep_share * total - row["full"]) / row["open"]
-
-
 def sample_to_targets(docs: DataFrame, columns: dict[str, Column], exponent: float = 0.8, keep_share: float = 0.8,
                       seed: int = 7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``columns``, ``words``, ``probability`` and ``kept``.
-
-    The sample is expected to keep ``keep_share`` of the words. ``probability``
-    is in proportion to how much raking scaled the row's combination of
-    ``columns``, but at most 1: no document is repeated, so a target that asks
-    for more words than there are is met by all of them. The draw depends only
-    on seed, id and text. Null is a value of its own in every column. Texts
-    without words weigh nothing; a combination without any words is kept.
+    """Per row: id, ``columns``, ``words``, ``rate``, ``probability``, ``copies`` and ``kept``.
+
+    The sample, copies included, is expected to have ``keep_share`` of the words,
+    and every value of ``columns`` its target share of them. ``rate`` is the
+    expected number of copies, in proportion to how much raking scaled the row's
+    combination of ``columns``; ``copies`` is that number rounded down or up at
+    random. A target that asks for more words than there are repeats documents.
+    ``kept`` tells whether there is any copy, and ``probability`` how likely
+    that was. The draw depends only on seed, id and text. Null is a value of its
+    own in every column. Texts without words weigh nothing; a combination
+    without any words is kept once.
     """
     words = F.size(F.filter(F.split(F.col(text_col), r"[\x20\x09-\x0D]+"), lambda word: word != ""))
     rows = docs.select(F.col(id_col), *[column.alias(name) for name, column in columns.items()],
@@ -87,9 +76,13 @@ def sample_to_targets(docs: DataFrame, columns: dict[str, Column], exponent: flo
     names = list(columns)
     cells = materialize(rows.groupBy(*names).agg(F.sum("words").alias("words")).where("words > 0"), "cells")
     raked = rake(materialize(tempered_targets(cells, names, exponent), "targets"), names)
-    chance = F.least(F.lit(1.0), F.col("weight") * calibrated_scale(raked, keep_share) / F.col("words"))
-    chances = raked.select(*[F.col(c).alias(f"_{c}") for c in names], chance.alias("probability"))
+    sums = raked.agg(F.sum("words").alias("words"), F.sum("weight").alias("weight")).first()
+    scale = keep_share * (sums["words"] or 0) / (sums["weight"] or 1.0)
+    rates = raked.select(*[F.col(c).alias(f"_{c}") for c in names], (F.col("weight") * scale / F.col("words")).alias("rate"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
     draw = F.shiftrightunsigned("_draw", 11) / F.lit(float(1 << 53))
-    return (rows.join(chances, same, "left").withColumn("probability", F.coalesce("probability", F.lit(1.0)))
-            .select(id_col, *names, "words", "probability", (draw < F.col("probability")).alias("kept")))
+    whole = F.floor("rate")
+    return (rows.join(rates, same, "left").withColumn("rate", F.coalesce("rate", F.lit(1.0)))
+            .withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int"))
+            .select(id_col, *names, "words", "rate", F.least("rate", F.lit(1.0)).alias("probability"), "copies",
+                    (F.col("copies") > 0).alias("kept")))
