@@ -8,7 +8,8 @@ sides are then compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,56 @@ from pyspark.sql import functions as F
 from filegrain.llm.words import hashed_texts, mix
 from filegrain.session import materialize
 
-# Positions that each seed reads; all span the same number of words.
-MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8), (0, 1, 2, 5, 6, 8))
+# The most words that a seed spans, and the most that it reads.
 SPAN = 9
+SEED_WORDS = 6
+MOST_MASKS = 8
 FILTER_BITS = 25
 PROBES = 3
 
-
-def seeds(hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash of the words it reads from every run of ``SPAN`` words."""
-    n = max(0, len(hashes) - SPAN + 1)
-    for number, mask in enumerate(MASKS):
-        total = np.full(n, number + 1, np.uint64)
+Mask = tuple[int, ...]
+
+
+def covering_masks(widths: Iterable[int], min_similarity: float) -> list[Mask]:
+    """Masks (positions that a seed reads) of which one fits every passage of ``widths`` words.
+
+    Whichever words are exchanged, as long as ``min_similarity`` of them are
+    equal, some mask lies at some place on equal words only. The masks read as
+    many words as :data:`MOST_MASKS` of them allow."""
+    widths = list(widths)
+    span = min(SPAN, *widths)
+    exchanged = []
+    for width in widths:
+        most = max((n for n in range(width) if (width - n) / width >= min_similarity), default=0)
+        exchanged.append(np.array([sum(1 << i for i in places) for places in combinations(range(width), most)]))
+    for size in range(min(SEED_WORDS, span), 0, -1):
+        masks = [(0, *rest) for rest in combinations(range(1, span), size - 1)]
+        fits = np.array([np.concatenate([
+            np.any([places & sum(1 << i + shift for i in mask) == 0 for shift in range(width - mask[-1])], axis=0)
+            for width, places in zip(widths, exchanged)]) for mask in masks])
+        chosen, left = [], np.ones(fits.shape[1], bool)
+        while left.any() and len(chosen) < MOST_MASKS:
+            best = int((fits & left).sum(axis=1).argmax())
+            chosen.append(masks[best])
+            left &= ~fits[best]
+        if not left.any():
+            break
+    return chosen
+
+
+def masks_by_width(passage_words: int, min_similarity: float) -> dict[int, list[Mask]]:
+    """The masks for passages of each number of words below :data:`SPAN`, and under ``SPAN`` for all longer ones.
+
+    Longer passages can be cut into parts of SPAN to 2 * SPAN - 1 words, of which one is as similar as the whole."""
+    masks = {width: covering_masks([width], min_similarity) for width in range(1, min(passage_words + 1, SPAN))}
+    return masks | {SPAN: covering_masks(range(SPAN, 2 * SPAN), min_similarity)}
+
+
+def seeds(hashes: np.ndarray, masks: list[Mask]) -> Iterator[np.ndarray]:
+    """For each mask, the hash of the words it reads at every place where it fits."""
+    for mask in masks:
+        n = max(0, len(hashes) - mask[-1])
+        total = np.full(n, sum(1 << place for place in mask), np.uint64)
         for place in mask:
             total = total * np.uint64(0x100000001B3) + hashes[place: place + n]
         yield mix(total)
@@ -45,23 +84,24 @@ def plain_words(text_col: str):
     return F.regexp_replace(F.lower(F.col(text_col)), r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", " ")
 
 
-def benchmark_seeds(items: DataFrame) -> DataFrame:
-    """``item``, its word hashes ``words``, and its ``seeds`` with their places."""
+def benchmark_seeds(items: DataFrame, passage_words: int, masks: dict[int, list[Mask]]) -> DataFrame:
+    """``item``, its word hashes ``words``, the ``width`` of its masks, and its ``seeds`` with their places."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, found = [], []
+            words, widths, found = [], [], []
             for _, counts, hashes in hashed_texts(batch.column("text")):
                 for a, b in zip(counts, counts[1:]):
                     words.append(hashes[a:b].view(np.int64))
-                    found.append([{"seed": int(s), "place": i} for own in seeds(hashes[a:b])
+                    widths.append(min(int(b - a), passage_words, SPAN))
+                    found.append([{"seed": int(s), "place": i} for own in seeds(hashes[a:b], masks.get(widths[-1], []))
                                   for i, s in enumerate(own.view(np.int64))])
             kind = pa.list_(pa.struct([("seed", pa.int64()), ("place", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("item"), pa.array(words, pa.list_(pa.int64())), pa.array(found, kind)],
-                names=["item", "words", "seeds"])
+                [batch.column("item"), pa.array(words, pa.list_(pa.int64())), pa.array(widths, pa.int32()),
+                 pa.array(found, kind)], names=["item", "words", "width", "seeds"])
 
-    return items.mapInArrow(scan, "item long, words array<long>, seeds array<struct<seed:long,place:int>>")
+    return items.mapInArrow(scan, "item long, words array<long>, width int, seeds array<struct<seed:long,place:int>>")
 
 
 def seed_filter(found: DataFrame) -> np.ndarray:
@@ -77,24 +117,25 @@ def seed_filter(found: DataFrame) -> np.ndarray:
     return filled
 
 
-def regions_with_hits(docs: DataFrame, filled: np.ndarray, reach: int) -> DataFrame:
+def regions_with_hits(docs: DataFrame, filled: np.ndarray, masks: list[Mask], reach: int) -> DataFrame:
     """Stretches of documents around seeds that pass the filter: ``doc``, ``start``, ``words`` and ``hits``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, words, hits = [], [], [], []
             for first, counts, hashes in hashed_texts(batch.column("text")):
-                at, seed_of = [], []
-                for own in seeds(hashes):
+                at, seed_of, spans = [], [], []
+                for mask, own in zip(masks, seeds(hashes, masks)):
                     left = np.arange(len(own))
                     for place in probes(own):
                         place = place[left]
                         left = left[(filled[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
                     at.append(left)
                     seed_of.append(own[left])
-                at, seed_of = np.concatenate(at), np.concatenate(seed_of)
+                    spans.append(np.full(len(left), mask[-1] + 1))
+                at, seed_of, spans = np.concatenate(at), np.concatenate(seed_of), np.concatenate(spans)
                 text = np.searchsorted(counts, at, side="right") - 1
-                inside = at + SPAN <= counts[text + 1]
+                inside = at + spans <= counts[text + 1]
                 order = np.lexsort((at, text))
                 order = order[inside[order]]
                 at, seed_of, text = at[order], seed_of[order], text[order]
@@ -142,19 +183,22 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, passage_words: int =
     all words of a shorter item; a document holds it if at least
     ``min_similarity`` of them stand at the same places. Case and ASCII signs do
     not count. ``similarity`` is that of the best passage, and ``word`` tells
-    about where it starts. Items of fewer than :data:`SPAN` words are too short
-    to tell a leak from chance and are not searched for. Rows without id, and
+    about where it starts. An item of very few words is found wherever they stand
+    in a row, by chance too. Rows without id, and
     null or empty texts, give no result; repeated rows give one.
     """
+    masks = masks_by_width(passage_words, min_similarity)
     items = benchmark.select(F.col(item_id_col).cast("long").alias("item"), plain_words(item_text_col).alias("text"))
-    item_seeds = materialize(benchmark_seeds(items.where("item is not null and text is not null"))
+    item_seeds = materialize(benchmark_seeds(items.where("item is not null and text is not null"), passage_words, masks)
                              .withColumn("entry", F.monotonically_increasing_id()), "benchmark")
     exploded = (item_seeds.select("entry", F.explode("seeds").alias("s"))
                 .select("entry", "s.seed", F.col("s.place").alias("item_place")))
     filled = seed_filter(exploded)
+    widths = [row["width"] for row in item_seeds.select("width").distinct().collect()]  # at most SPAN + 1
+    used = sorted({mask for width in widths for mask in masks.get(width, [])}) or masks[SPAN]
     sources = docs.select(F.col(id_col).cast("long").alias("doc"), plain_words(text_col).alias("text")).where(
         "doc is not null and text is not null")
-    regions = materialize(regions_with_hits(sources, filled, passage_words)
+    regions = materialize(regions_with_hits(sources, filled, used, passage_words)
                           .withColumn("region", F.monotonically_increasing_id()), "regions")
     hits = regions.select("region", F.explode("hits").alias("h")).select("region", "h.seed", "h.place")
     laid = (hits.join(exploded, "seed")
