@@ -9,6 +9,7 @@ from filegrain.llm.contamination import leaked_passages
 from filegrain.llm.folds import held_out
 from filegrain.llm.languages import identify, language_dictionaries
 from filegrain.llm.line_templates import drop_recurring_lines
+from filegrain.llm.manifest import folded, merkle_manifest, proof_digest, record_digest
 from filegrain.llm.mixture import sample_to_targets, topic_of
 from filegrain.llm.near_vectors import near_duplicate_vectors
 from filegrain.llm.near_texts import near_duplicates
@@ -16,6 +17,7 @@ from filegrain.llm.quality import score, train
 from filegrain.llm.repeated_passages import cut_passages, repeated_passages
 from filegrain.llm.shards import hilbert_shards
 from filegrain.llm.token_lengths import count_tokens, default_vocabulary, length_histogram
+from filegrain.llm.whitening import whiten
 from filegrain.sources.tables import read_table
 
 
@@ -83,3 +85,23 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a sample keeps that evens out sources, languages and topics."""
     docs = read_table(spark, tables_dir, "documents")
     return sample_to_targets(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of()})
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a leaf of one manifest, each proof tried on a record that may have been tampered with.
+
+    In every seventh document, by a hash of its id, the stored length is off by one; its proof must fail."""
+    docs = read_table(spark, tables_dir, "documents")
+    record = lambda n_chars: record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", record(F.col("n_chars")).alias("leaf"),
+                         record(F.col("n_chars") + F.when(altered, 1).otherwise(0)).alias("found"))
+    manifest = merkle_manifest(leaves, leaf="leaf", part="lang", order="doc_id")
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("witness")).alias("proof_sha256"),
+                           folded(F.col("found"), F.col("witness")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's coordinates on the four components of largest variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=4)
