@@ -13,6 +13,7 @@ from filegrain.llm.manifest import folded, merkle_manifest, proof_digest, record
 from filegrain.llm.mixture import sample_to_targets, topic_of
 from filegrain.llm.near_vectors import near_duplicate_vectors
 from filegrain.llm.near_texts import near_duplicates
+from filegrain.llm.personal import KINDS, listed, personal_spans
 from filegrain.llm.quality import score, train
 from filegrain.llm.repeated_passages import cut_passages, repeated_passages
 from filegrain.llm.shards import hilbert_shards
@@ -105,3 +106,11 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable embedding's coordinates on the four components of largest variance."""
     return whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and telephone numbers in every document."""
+    found = personal_spans(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
+                        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
