@@ -3,8 +3,8 @@
 Strict patterns with checks of their numbers find the certain spans. Wider
 generators propose more, overlapping ones included. Boosted trees learn from the
 certain spans which formats and surroundings personal data has, and a proposal is
-added where, on texts held out from learning, nearly all proposals with such a
-score are certain ones. Everything is DataFrame work; the driver sees only sums
+added where, on texts held out from learning, nearly all proposals with its
+score or a higher one are certain ones. Everything is DataFrame work; the driver sees only sums
 per value of a feature.
 """
 
@@ -213,11 +213,12 @@ def boosted_trees(shapes: DataFrame, rounds: int, rate: float) -> Column:
 
 
 def thresholds(shapes: DataFrame, precision: float) -> dict[int, float]:
-    """Per kind the lowest score from which on the share of right proposals is at least ``precision``."""
-    ranked = shapes.groupBy("kind", F.round("score", 3).alias("score")).agg(F.sum("rights").alias("r"), F.sum("proposals").alias("p"))
+    """Per kind the score from which on at least ``precision`` of the proposals are right, at every score and not
+    only on average: many sure proposals do not make up for a few doubtful ones."""
+    ranked = shapes.groupBy("kind", F.round("score", 3).alias("score")).agg(
+        (F.sum("rights") / F.sum("proposals")).alias("share"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    share = F.sum("r").over(above) / F.sum("p").over(above)
-    good = ranked.withColumn("share", share).where(F.col("share") >= precision)
+    good = ranked.withColumn("least", F.min("share").over(above)).where(F.col("least") >= precision)
     return {row.kind: row.score for row in good.groupBy("kind").agg(F.min("score").alias("score")).collect()}
 
 
