@@ -9,7 +9,9 @@ run twice after a lost executor, so every step is safe to repeat:
   get their name only if the bytes are the expected ones;
 * a source is deleted only once its target holds the same bytes, so a move that
   stopped in between is finished by running it again;
-* a copy whose target already holds the expected bytes is not rewritten.
+* a copy whose target already holds the expected bytes is not rewritten;
+* where source and target are one file, by whatever names, nothing is written or deleted;
+* a missing source counts as moved only if the target holds the hash that the job names.
 """
 
 from __future__ import annotations
@@ -66,6 +68,26 @@ def _copy_hashed(source: str, target: str) -> str:
     return digest.hexdigest().upper()
 
 
+def disk_hashes(paths: DataFrame, locate=None) -> DataFrame:
+    """``path``, ``exists`` and ``sha256`` (upper hex) of every distinct path, read on the executors.
+
+    A path that holds no readable file has no hash. ``locate`` maps the path column to the path that
+    executors open (identity by default)."""
+    def read(batches):
+        for pdf in batches:
+            found = []
+            for place in pdf["place"]:
+                try:
+                    found.append(sha256_file(place) if place else None)
+                except OSError:
+                    found.append(None)
+            yield pd.DataFrame({"path": pdf["path"], "exists": [bool(p) and os.path.lexists(p) for p in pdf["place"]],
+                                "sha256": found})
+
+    named = paths.select("path").distinct().select("path", (locate or F.col)("path").alias("place"))
+    return named.mapInPandas(read, "path string, exists boolean, sha256 string")
+
+
 def _same_bytes(path: str, other: str, expected: str | None) -> bool:
     """Whether ``path`` holds the expected bytes, or those of ``other`` if none are given."""
     if expected:
@@ -106,11 +128,15 @@ def _one(source, target, mode, overwrite, expected) -> str:
         raise FileNotFoundError("Path is empty")
     placed = os.path.isfile(target)
     if not os.path.exists(source):
-        if mode == MOVE and placed and (expected is None or sha256_file(target) == expected):
+        if mode == MOVE and placed and expected and sha256_file(target) == expected:
             return "DONE"
         raise FileNotFoundError("Source not found")
     if not os.path.isfile(source):
         raise PermissionError("Source not readable")
+    if placed and os.path.samefile(source, target):
+        if expected and sha256_file(source) != expected:
+            raise SourceChanged("Source changed")
+        return "DONE"
     if placed and _same_bytes(target, source, expected) and (mode == COPY or _same_bytes(source, target, expected)):
         if mode == MOVE:
             os.remove(source)

@@ -426,53 +426,6 @@ SELECT path, CASE WHEN coalesce(trim(cleaned), '') = '' THEN 'UNKNOWN' ELSE clea
 FROM safe
 """
 
-_FEEDS = r"""
-templates AS (
-    SELECT client_key, trim(enable_name) AS enable, trim(client_code) AS code,
-           regexp_replace(regexp_replace(regexp_replace(file_pattern, '^\s+|\s+$', '', 'g'),
-                                         '\([^)]*\)', ' ', 'g'), '\[[^\]]*\]', ' ', 'g') AS noted
-    FROM catalog
-), cut AS (
-    SELECT *, trim(regexp_replace(CASE WHEN strpos(noted, ' - ') > 1 THEN left(noted, strpos(noted, ' - ') - 1)
-                                       ELSE noted END, '\s+', ' ', 'g')) AS cleaned
-    FROM templates
-), placeheld AS (
-    SELECT client_key, enable, code,
-           replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-               regexp_replace(cleaned, 'YYYYMMDD', chr(1), 'gi'), 'MMDDYYYY', chr(1), 'gi'), 'YYYMMDD', chr(1), 'gi'),
-               'MMDDYY', chr(2), 'gi'), 'YYYYMM', chr(2), 'gi'), 'YYMMDD', chr(2), 'gi'), '#+', chr(3), 'g'),
-               ' ', chr(4)) AS held
-    FROM cut
-    WHERE cleaned <> '' AND NOT contains(lower(cleaned), 'use inventory') AND NOT starts_with(lower(cleaned), 'see ')
-), patterns AS (
-    SELECT client_key, enable, code,
-           '(?i)^' || replace(replace(replace(replace(
-               regexp_replace(held, '([\\.\[\]{}()*+?^$|])', '\\\1', 'g'),
-               chr(1), '\d{8}'), chr(2), '\d{6,8}'), chr(3), '\d+'), chr(4), '\s*') || '$' AS rx
-    FROM placeheld
-), matched AS (
-    SELECT m.path, m.client_key, f.file_name
-    FROM (SELECT path, client_key FROM exact UNION ALL SELECT path, client_key FROM loose) m
-    JOIN source_files f ON f.path = m.path
-), candidates AS (
-    SELECT DISTINCT m.path, p.enable, p.code
-    FROM matched m JOIN patterns p ON p.client_key = m.client_key
-    WHERE regexp_full_match(m.file_name, p.rx)
-), feeds AS (
-    SELECT m.path, m.client_key,
-           CASE WHEN c.pairs = 1 THEN c.enable ELSE '' END AS enable_name,
-           CASE WHEN c.pairs = 1 THEN c.code ELSE '' END AS client_code,
-           CAST(coalesce(c.pairs, 0) AS INTEGER) AS pairs
-    FROM matched m
-    LEFT JOIN (SELECT path, count(*) AS pairs, min(enable) AS enable, min(code) AS code
-               FROM candidates GROUP BY path) c ON c.path = m.path
-)"""
-
-MATCH_FEED_SQL = f"""
-WITH {_CATALOG}, {_SOURCE_FILES.strip()}, {_CLIENT_SEGMENTS.strip()}, {_FEEDS.strip()}
-SELECT path, client_key, enable_name, client_code, pairs FROM feeds
-"""
-
 _SHARE_FILES = """
 source_files AS (
     SELECT * FROM (
@@ -540,24 +493,20 @@ ledger AS (
                 ELSE 'COPIED' END AS action
     FROM placed p LEFT JOIN claims c ON c.k = lower(p.dest)
 )
-SELECT d.path, d.system, d.client,
-       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
-            ELSE coalesce(fd.enable_name, '') END AS enable_name,
-       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
-            ELSE coalesce(fd.client_code, '') END AS client_code,
-       k.kind, d.action,
+SELECT d.path, d.system, d.client, k.kind, d.action,
        CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.hash END AS sha256,
        CASE WHEN d.action IN ('SKIPPED_EXISTS', 'COPIED') THEN d.dest END AS destination
-FROM decided d JOIN kinds k ON k.path = d.path LEFT JOIN feeds fd ON fd.path = d.path
+FROM decided d JOIN kinds k ON k.path = d.path
 WHERE d.action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
 """
 
+# Every column but the feed, which test_catalog.py checks on worked examples.
 NORMALIZE_SHARE_SQL = ("WITH " + ",\n".join(part.strip() for part in (
-    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _FEEDS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
+    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
     + "\nSELECT d.path" + _NORMALIZE.split("\nSELECT d.path", 1)[1])
 
 _NORMALIZE_CTES = "WITH " + ",\n".join(part.strip() for part in (
-    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _FEEDS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
+    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _NORMALIZE.split("\nSELECT d.path", 1)[0]))
 
 SCAN_SUMMARY_SQL = _NORMALIZE_CTES + """
 SELECT count(*) FILTER (WHERE action <> 'SKIPPED_INFLIGHT') AS scanned,
@@ -580,143 +529,10 @@ UPDATE_LEDGER_SQL = _NORMALIZE_CTES + """
 SELECT sha256 FROM ledger UNION SELECT hash FROM decided WHERE action = 'COPIED'
 """
 
-# Bucketing reads whole digit runs as 20yyMMdd, MMdd20yy and MMddyy, in that order.
-_RUN_20YYMMDD = "20[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])"
-_RUN_MMDD20YY = "(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])20[0-9]{2}"
-_RUN_MMDDYY = "(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])[0-9]{2}"
-
-
-def _bucket_matches_sql(text: str) -> str:
-    """SQL list of the (y, m) structs of a text's bucketing matches, pattern then text order."""
-    runs = f"regexp_extract_all({text}, '[0-9]+')"
-
-    def part(pattern, year, month):
-        return (f"list_transform(list_filter({runs}, lambda r: regexp_full_match(r, '{pattern}')), "
-                f"lambda r: struct_pack(y := {year}, m := {month}))")
-    return ("list_concat(list_concat("
-            + part(_RUN_20YYMMDD, "CAST(substr(r, 1, 4) AS INTEGER)", "CAST(substr(r, 5, 2) AS INTEGER)") + ", "
-            + part(_RUN_MMDD20YY, "CAST(substr(r, 5, 4) AS INTEGER)", "CAST(substr(r, 1, 2) AS INTEGER)") + "), "
-            + part(_RUN_MMDDYY, "2000 + CAST(substr(r, 5, 2) AS INTEGER)", "CAST(substr(r, 1, 2) AS INTEGER)") + ")")
-
-
-def _years_in_sql(text: str) -> str:
-    """SQL list of every year a text names: bucketing matches and bare 19xx/20xx runs."""
-    bare = (f"list_transform(list_filter(regexp_extract_all({text}, '[0-9]+'), "
-            f"lambda b: regexp_full_match(b, '(19|20)[0-9]{{2}}')), lambda b: CAST(b AS INTEGER))")
-    return f"list_concat(list_transform({_bucket_matches_sql(text)}, lambda c: c.y), {bare})"
-
-
-_STEM = "regexp_replace(file_name, '\\.[^.]*$', '')"
-_RUN_FACTS = """
-run AS (SELECT year(date_trunc('day', max(listed_at)) + INTERVAL 1 DAY) + 1 AS max_year FROM share_listing)"""
-_PERIODS = f"""
-periods AS (
-    SELECT f.*, list_filter({_bucket_matches_sql(_STEM)}, lambda c: c.y BETWEEN 2000 AND run.max_year)[1] AS p
-    FROM source_files f CROSS JOIN run
-)"""
-
-WITH_FILENAME_PERIOD_SQL = f"""
-WITH {_SOURCE_FILES.strip()}, {_RUN_FACTS.strip()}, {_PERIODS.strip()}
-SELECT path, CASE WHEN p IS NOT NULL THEN printf('%04d_%02d', p.y, p.m) END AS period FROM periods
-"""
-
-FLAG_OLD_SQL = f"""
-WITH {_SOURCE_FILES.strip()}, {_RUN_FACTS.strip()}, {_PERIODS.strip()}, years AS (
-    SELECT path,
-           coalesce(list_filter(list_transform(list_filter(dir_segs, lambda s: regexp_full_match(trim(s), '(19|20)[0-9]{{2}}')),
-                                               lambda s: CAST(trim(s) AS INTEGER)),
-                                lambda y: y BETWEEN 2000 AND run.max_year)[-1],
-                    p.y, year(timezone('UTC', mtime))) AS year
-    FROM periods CROSS JOIN run
-)
-SELECT path, CAST(year AS INTEGER) AS year, year < 2026 AS old FROM years
-"""
-
-WITH_MONTH_BUCKET_SQL = f"""
-WITH {_SOURCE_FILES.strip()}
-SELECT path,
-       CASE WHEN list_bool_or(list_transform({_years_in_sql(_STEM)}, lambda y: y <> 2026))
-                 OR list_bool_or(list_transform(dir_segs, lambda s: list_bool_or(list_transform({_years_in_sql("s")}, lambda z: z <> 2026))))
-            THEN '2026_' || strftime(timezone('UTC', mtime), '%m')
-            ELSE strftime(timezone('UTC', mtime), '%Y_%m') END AS bucket
-FROM source_files
-"""
-
-_DRY_RUN = f"""
-ledger AS (
-    SELECT DISTINCT upper(trim(sha256)) AS sha256 FROM hash_ledger WHERE trim(sha256) <> ''
-), organized_root AS (
-    SELECT rtrim(min(root), '/\\') AS root FROM share_listing
-    WHERE regexp_matches(lower(root), '[/\\\\]organized[/\\\\]?$')
-), kinds AS (
-    SELECT path,
-           CASE WHEN len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response',
-                                      'confirm', 'receipt', 'result'], lambda m: contains(lower(file_name), m))) > 0
-                    THEN 'OUTPUT_CANDIDATE'
-                WHEN lower(regexp_extract(file_name, '\\.([^.]+)$', 1))
-                         IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc')
-                     AND len(list_filter(regexp_extract_all(lower(file_name), '[0-9]+'),
-                                         lambda r: len(r) IN (6, 8))) > 0 THEN 'INPUT_CANDIDATE'
-                WHEN lower(regexp_extract(file_name, '\\.([^.]+)$', 1))
-                         IN ('txt', 'csv', 'dat', 'pde', 'prn', 'xlsx', 'xls', 'zip', 'fixed', 'asc') THEN 'INPUT_MAYBE'
-                ELSE 'UNKNOWN' END AS kind
-    FROM source_files
-), facts AS (
-    SELECT f.path, f.file_name, l.system, k.kind,
-           CASE WHEN coalesce(trim(l.cleaned), '') = '' THEN 'UNKNOWN' ELSE l.cleaned END AS client,
-           f.content IS NOT NULL AS readable,
-           CASE WHEN f.content IS NOT NULL THEN upper(sha256(f.content)) END AS hash,
-           coalesce(list_has_any(list_transform(f.dir_segs, lambda s: lower(s)),
-                                 ['to process', '2 process', 'in process', 'in-process', 'inflight', 'working',
-                                  'temp']), false) AS inflight,
-           lower(regexp_extract(f.file_name, '(\\.[^.]+)$', 1))
-               IN ('.txt', '.csv', '.dat', '.pde', '.prn', '.xlsx', '.xls', '.zip', '.fixed', '.asc') AS allowed,
-           len(list_filter(['ack', 'acknowledg', '_out', 'output', 'reject', 'error', '_err', 'response', 'confirm',
-                            'receipt', 'result'], lambda m: contains(lower(f.file_name), m))) > 0 AS excluded,
-           year(timezone('UTC', f.mtime)) < 2026 AS old,
-           CASE WHEN list_bool_or(list_transform({_years_in_sql(_STEM.replace("file_name", "f.file_name"))},
-                                                 lambda y: y <> 2026))
-                     OR list_bool_or(list_transform(f.dir_segs, lambda s: list_bool_or(
-                            list_transform({_years_in_sql("s")}, lambda z: z <> 2026))))
-                THEN '2026_' || strftime(timezone('UTC', f.mtime), '%m')
-                ELSE strftime(timezone('UTC', f.mtime), '%Y_%m') END AS bucket
-    FROM source_files f JOIN safe l ON l.path = f.path JOIN kinds k ON k.path = f.path
-), staged AS (
-    SELECT *, CASE WHEN inflight THEN 'SKIPPED_INFLIGHT' WHEN NOT allowed THEN 'SKIPPED_EXTENSION'
-                   WHEN excluded THEN 'SKIPPED_EXCLUDED' WHEN old THEN 'SKIPPED_OLD'
-                   WHEN NOT readable THEN 'ERROR_READ' END AS early
-    FROM facts
-), owners AS (
-    SELECT hash, min(path) AS winner FROM staged WHERE early IS NULL GROUP BY hash
-), decided AS (
-    SELECT s.*,
-           CASE WHEN s.early IS NOT NULL THEN s.early
-                WHEN s.hash IN (SELECT sha256 FROM ledger) OR s.path <> o.winner THEN 'SKIPPED_DUP'
-                WHEN s.kind <> 'INPUT_CANDIDATE' THEN 'SKIPPED_NONINPUT'
-                ELSE 'WOULD_COPY' END AS action,
-           (SELECT root FROM organized_root) || '/' || s.system || '/' || s.client || '/' || s.bucket || '/'
-               || s.file_name AS dest
-    FROM staged s LEFT JOIN owners o ON o.hash = s.hash
-)
-SELECT path, system, client, kind, action,
-       CASE WHEN action IN ('SKIPPED_NONINPUT', 'WOULD_COPY') THEN hash END AS sha256,
-       CASE WHEN action = 'WOULD_COPY' THEN dest END AS destination
-FROM decided
-WHERE action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
-"""
-
-PLAN_DRY_RUN_SQL = ("WITH " + ",\n".join(part.strip() for part in (
-    _CATALOG, _SHARE_FILES, _CLIENT_SEGMENTS, _LABELS, _DRY_RUN.split("\nSELECT path, system", 1)[0]))
-    + "\nSELECT path, system" + _DRY_RUN.split("\nSELECT path, system", 1)[1])
-
 WRITE_INVENTORY_SQL = _NORMALIZE_CTES + """
 , scan AS (SELECT date_trunc('day', max(listed_at)) + INTERVAL 1 DAY AS t FROM share_listing)
 SELECT strftime(timezone('UTC', scan.t), '%Y-%m-%dT%H:%M:%SZ') AS ScanTimeUtc,
        coalesce(d.system, '') AS System, coalesce(d.client, '') AS Client,
-       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
-            ELSE coalesce(fd.enable_name, '') END AS EnableName,
-       CASE WHEN d.action IN ('SKIPPED_EXTENSION', 'SKIPPED_EXCLUDED', 'SKIPPED_OLD') THEN ''
-            ELSE coalesce(fd.client_code, '') END AS ClientCode,
        coalesce(f.file_name, '') AS FileName, lower(regexp_extract(f.file_name, '(\\.[^.]+)$', 1)) AS Extension,
        coalesce(CAST(f.size_bytes AS VARCHAR), '') AS SizeBytes,
        coalesce(strftime(timezone('UTC', f.mtime), '%Y-%m-%dT%H:%M:%SZ'), '') AS LastWriteUtc,
@@ -727,7 +543,6 @@ SELECT strftime(timezone('UTC', scan.t), '%Y-%m-%dT%H:%M:%SZ') AS ScanTimeUtc,
 FROM decided d
 JOIN source_files f ON f.path = d.path
 JOIN kinds k ON k.path = d.path
-LEFT JOIN feeds fd ON fd.path = d.path
 CROSS JOIN scan
 WHERE d.action NOT IN ('SKIPPED_INFLIGHT', 'SKIPPED_DUP')
 """

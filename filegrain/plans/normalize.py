@@ -30,9 +30,10 @@ from filegrain.operators.dedup import claim_destinations, hash_owners
 from filegrain.operators.labels import with_catalog_labels
 from filegrain.operators.transfer import COPY, transfer
 from filegrain.rules import Rules
-from filegrain.session import materialize
+from filegrain.session import materialize, scratch_dir
 from filegrain.sources import tables as T
-from filegrain.sources.inventory import inventory_rows, write_inventory
+from filegrain.sources.inventory import inventory_rows, read_inventory, write_inventory
+from filegrain.sources.runs import StepRun
 
 PLAN_COLUMNS = ("path", "system", "client", "enable_name", "client_code", "kind", "action",
                 "sha256", "destination")
@@ -197,45 +198,74 @@ def _write_run(df: DataFrame, folder: str, run: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(folder))
 
 
+def copy_planned(plan: DataFrame, run: StepRun, locate: Callable[[str], Column] = F.col) -> tuple[DataFrame, DataFrame]:
+    """The stored plan of a pass and, per copied file, ``copy_outcome`` and ``copy_error``.
+
+    The plan is written before the first copy. A pass that stopped goes on with it: planned anew, the
+    files already copied would find their own copies in the way."""
+    plan = run.part("planned", lambda: plan)
+    copies = plan.filter(F.col("action") == S.COPIED).select(
+        F.col("path").alias("key"), locate("path").alias("source"), locate("destination").alias("target"),
+        F.col("sha256").alias("expected_sha256"))
+    return plan, run.part("copies", lambda: transfer(copies, COPY, overwrite=False)).select(
+        F.col("key").alias("path"), F.col("outcome").alias("copy_outcome"), F.col("error").alias("copy_error"))
+
+
 def run_normalization(plan: DataFrame, outputs: PassOutputs, scan_time: dt.datetime,
-                      locate: Callable[[str], Column] | None = None) -> DataFrame:
+                      locate: Callable[[str], Column] | None = None, run: StepRun | None = None) -> DataFrame:
     """Carry out a planned pass: copy, record and count.
 
     The plan is written once and every effect reads the written rows. COPIED
     files are copied from their source path to their destination (sources are
     only read; a destination holding other bytes is never replaced). The
     inventory CSV, the hashes of files whose copy completed and the nine
-    counters are written to this run's partition of their folders, so rerunning
-    a pass that stopped repeats nothing that finished and duplicates nothing.
+    counters are written to this run's partition of their folders. A pass that
+    stopped is called again with the same ``run``: it repeats nothing that
+    finished and records what an unbroken pass would have. Without ``run`` the
+    plan lasts as long as this process.
     A copy that fails turns its file into a read error in the returned rows, the
     inventory and the counters, and ``failures_dir``, if given, keeps its planned
     destination, hash and error for the next pass.
     ``locate`` maps a path column to the path the executors open (identity by
     default). Returns the plan with the copy outcome and error of each file.
     """
-    loc = locate or F.col
-    plan = materialize(plan, "normalize-plan")
-    run = run_id(scan_time)
-    copies = plan.filter(F.col("action") == S.COPIED).select(
-        F.col("path").alias("key"), loc("path").alias("source"), loc("destination").alias("target"),
-        F.col("sha256").alias("expected_sha256"))
-    outcomes = materialize(transfer(copies, COPY, overwrite=False), "normalize-copies").select(
-        F.col("key").alias("path"), F.col("outcome").alias("copy_outcome"), F.col("error").alias("copy_error"))
+    spark = plan.sparkSession
+    run = run or StepRun(spark, scratch_dir(spark, "normalize"))
+    plan, outcomes = copy_planned(plan, run, locate or F.col)
+    name = run_id(scan_time)
     planned = plan.join(outcomes, "path", "left")
     failed = F.col("copy_outcome").eqNullSafe("FAILED")
     if outputs.failures_dir:
         _write_run(planned.filter(failed).select("path", "destination", "sha256", F.col("copy_error").alias("error")),
-                   outputs.failures_dir, run)
-    done = materialize(planned.withColumns({
+                   outputs.failures_dir, name)
+    done = run.part("done", lambda: planned.withColumns({
         "action": F.when(failed, F.lit(S.ERROR_READ)).otherwise(F.col("action")),
-        "sha256": F.when(~failed, F.col("sha256")), "destination": F.when(~failed, F.col("destination"))}), "normalize-done")
-    write_inventory(inventory_rows(done, scan_time), outputs.inventory_dir, run)
-    _write_run(done.filter(F.col("copy_outcome") == "DONE").select("sha256").distinct(), outputs.ledger_dir, run)
+        "sha256": F.when(~failed, F.col("sha256")), "destination": F.when(~failed, F.col("destination"))}))
+    write_inventory(inventory_rows(done, scan_time), outputs.inventory_dir, name)
+    _write_run(done.filter(F.col("copy_outcome") == "DONE").select("sha256").distinct(), outputs.ledger_dir, name)
     _write_run(scan_summary(done).withColumn("scan_time", F.lit(scan_time).cast("timestamp")),
-               outputs.counters_dir, run)
+               outputs.counters_dir, name)
     return done
 
 
+def read_outputs(spark: SparkSession, outputs: PassOutputs) -> DataFrame:
+    """What the passes so far have recorded: ``run`` id, ``record``, ``item``, ``value``, ``sha256``, ``destination``.
+
+    An INVENTORY record is a reported file with its action, hash and place, a LEDGER record a hash that the run
+    added, and a COUNTER record one of its nine counts. Columns without a value are null."""
+    text = lambda column: F.nullif(F.col(column), F.lit(""))
+    blank = F.lit(None).cast("string")
+    inventory = read_inventory(spark, outputs.inventory_dir, with_run=True).select(
+        "run", F.lit("INVENTORY").alias("record"), F.col("SourceFullPath").alias("item"), text("Action").alias("value"),
+        text("Sha256").alias("sha256"), text("NormalizedPath").alias("destination"))
+    stored = lambda folder: spark.read.parquet(folder).withColumn("run", F.col("run").cast("string"))
+    ledger = stored(outputs.ledger_dir).select("run", F.lit("LEDGER"), F.upper("sha256"), blank, blank, blank)
+    counted = F.explode(F.create_map(*[part for name in COUNTERS for part in (F.lit(name), F.col(name).cast("string"))]))
+    counters = stored(outputs.counters_dir).select("run", counted.alias("item", "value")).select(
+        "run", F.lit("COUNTER"), "item", "value", blank, blank)
+    return inventory.union(ledger).union(counters)
+
+
 # ---------------------------------------------------------------- jobs over stored tables
 
 class ShareTables:

@@ -3,6 +3,9 @@
 A step plans from the tables it is given, moves the files, and only then works out rows, audit events and
 counts from what the moves report. It changes no table in place: it returns the new ones.
 
+Before its first move a step writes the journal part ``started_moves``, from which
+:func:`filegrain.plans.recovery.replay_moves` can finish them without the step.
+
 Each part of a step is written under the folder of its run and, once whole, read back instead of done
 again. So a step that stopped is finished by calling it again with the same folder and tables.
 """
@@ -10,7 +13,6 @@ again. So a step that stopped is finished by calling it again with the same fold
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -24,12 +26,14 @@ from filegrain.operators import audit as A
 from filegrain.operators import promote as P
 from filegrain.operators import review as V
 from filegrain.operators.register import assign_new_ids
-from filegrain.operators.transfer import COPY, MOVE, transfer
+from filegrain.operators.transfer import COPY, MOVE, disk_hashes, transfer
+from filegrain.plans.recovery import ARCHIVE_MOVE, QUARANTINE_MOVE, RESTORE_MOVE, journal
 from filegrain.plans.registration import folder_summary, registration_plan
 from filegrain.plans.review import review_events
 from filegrain.rules import DEFAULT_STAGE_ROOT, Rules
 from filegrain.sources import control as K
 from filegrain.sources import tables as T
+from filegrain.sources.runs import StepRun
 
 SERVICE_USER = "svc_intake"
 STAGE_ATTEMPTS = 3
@@ -57,26 +61,6 @@ def read_tables(spark: SparkSession, tables_dir: str) -> IntakeTables:
     return IntakeTables(listing.select(*T.LISTING_COLUMNS, digest.alias("sha256")), *control)
 
 
-class StepRun:
-    """The written parts of one run of a step, under a folder that all executors share."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
-
-    def part(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The part called ``name``, built and written unless an earlier attempt finished it."""
-        path = self._finished(name)
-        if path is None:
-            path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
-            build().write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _finished(self, name: str) -> str | None:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return found[0].getPath().getParent().toString() if found else None
-
-
 def moves_of(outcomes: DataFrame) -> DataFrame:
     """Transfer outcomes as detail_id, ``moved`` and ``move_error``."""
     return outcomes.select(F.col("key").cast("long").alias("detail_id"), (F.col("outcome") == "DONE").alias("moved"),
@@ -126,6 +110,7 @@ def run_registration(tables: IntakeTables, run: StepRun, now: dt.datetime, rules
     folders = first_per(plan["folders"], "folder_id", "folder_path")
     planned = run.part("planned_details", lambda: K.conform(plan["details"].drop("path"), "details", now, SERVICE_USER))
     invalid = planned.filter(F.col("auto_reject_flag") == "Y")
+    run.part("started_moves", lambda: journal(invalid, QUARANTINE_MOVE, "original_path", "quarantine_path", now))
     moves = moves_of(run.part("quarantine_moves", lambda: transfer(invalid.select(
         F.col("detail_id").alias("key"), locate("original_path").alias("source"),
         locate("quarantine_path").alias("target"), F.col("file_hash").alias("expected_sha256")), MOVE, overwrite=True)))
@@ -167,6 +152,7 @@ def run_renames(tables: IntakeTables, run: StepRun, now: dt.datetime,
                 .withColumn("final_path", F.concat("target_folder", F.lit("/"), "final_name")))
 
     jobs = run.part("rename_jobs", plan)
+    run.part("started_moves", lambda: journal(jobs.filter("ok"), RESTORE_MOVE, "quarantine_path", "final_path", now))
     moves = moves_of(run.part("rename_moves", lambda: transfer(jobs.filter("ok").select(
         F.col("detail_id").alias("key"), locate("quarantine_path").alias("source"), locate("final_path").alias("target"),
         F.upper("file_hash").alias("expected_sha256")), MOVE)))
@@ -188,9 +174,11 @@ def run_renames(tables: IntakeTables, run: StepRun, now: dt.datetime,
 
 
 def run_uploads(tables: IntakeTables, run: StepRun, now: dt.datetime, stage_root: str = DEFAULT_STAGE_ROOT,
-                locate: Locate = F.col) -> tuple[IntakeTables, DataFrame]:
+                locate: Locate = F.col, only_registered: bool = True) -> tuple[IntakeTables, DataFrame]:
     """Copy approved files to the stage, then move each to the archive.
 
+    A file is sent only while it holds the bytes it was registered with, as those are what was approved;
+    without ``only_registered`` it is sent with the bytes it has now.
     The part ``started`` marks the jobs in progress before the first copy. A file whose copy fails three
     times is not archived; one that cannot be archived has failed too, though its copy stays on the stage.
     Returns the new tables and per job detail_id, stage_path, archive_path, outcome and error. The part
@@ -198,7 +186,11 @@ def run_uploads(tables: IntakeTables, run: StepRun, now: dt.datetime, stage_root
     """
     def plan() -> DataFrame:
         sizes = T.latest_listed_paths(tables.listing).select("path", "size_bytes")
-        return P.upload_outcomes(P.upload_queue(tables.details, sizes), stage_root)
+        queue = P.upload_outcomes(P.upload_queue(tables.details, sizes), stage_root)
+        if only_registered:
+            return queue.join(tables.details.select("detail_id", F.upper("file_hash").alias("file_hash")), "detail_id")
+        held = disk_hashes(queue.filter(F.col("error").isNull()).select(F.col("current_path").alias("path")), locate)
+        return queue.join(held.select(F.col("path").alias("current_path"), F.col("sha256").alias("file_hash")), "current_path", "left")
 
     jobs = run.part("upload_jobs", plan)
     checked = jobs.filter(F.col("error").isNull())
@@ -206,11 +198,13 @@ def run_uploads(tables: IntakeTables, run: StepRun, now: dt.datetime, stage_root
         jobs.join(tables.details.select("detail_id", "file_status"), "detail_id"), now))
     staged = moves_of(run.part("stage_copies", lambda: transfer(
         checked.select(F.col("detail_id").alias("key"), locate("current_path").alias("source"),
-                       locate("stage_path").alias("target")),
+                       locate("stage_path").alias("target"), F.col("file_hash").alias("expected_sha256")),
         COPY, overwrite=True, attempts=STAGE_ATTEMPTS, retry_wait=STAGE_RETRY_SECONDS)))
+    to_archive = checked.join(staged.filter("moved"), "detail_id", "left_semi")
+    run.part("started_moves", lambda: journal(to_archive, ARCHIVE_MOVE, "current_path", "archive_path", now))
     archived = moves_of(run.part("archive_moves", lambda: transfer(
-        checked.join(staged.filter("moved"), "detail_id", "left_semi").select(
-            F.col("detail_id").alias("key"), locate("current_path").alias("source"), locate("archive_path").alias("target")),
+        to_archive.select(F.col("detail_id").alias("key"), locate("current_path").alias("source"),
+                          locate("archive_path").alias("target"), F.col("file_hash").alias("expected_sha256")),
         MOVE, overwrite=True)))
     errors = staged.select("detail_id", F.col("move_error").alias("stage_error")).join(
         archived, "detail_id", "left")

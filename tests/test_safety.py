@@ -30,11 +30,26 @@ def run(spark, mode, rows, **options):
 @pytest.mark.parametrize("overwrite", [False, True])
 def test_a_move_that_stopped_before_deleting_is_finished(spark, tmp_path, overwrite):
     source, target = put(tmp_path / "a", b"same"), put(tmp_path / "to/a", b"same")
-    for _ in range(2):
-        assert run(spark, MOVE, [("a", source, target, None)], overwrite=overwrite)["a"][0] == "DONE"
+    for expected in (None, sha(b"same")):
+        assert run(spark, MOVE, [("a", source, target, expected)], overwrite=overwrite)["a"][0] == "DONE"
         assert not os.path.exists(source) and open(target, "rb").read() == b"same"
 
 
+def test_without_a_hash_a_missing_source_is_no_finished_move(spark, tmp_path):
+    target = put(tmp_path / "to/a", b"some other file")
+    assert run(spark, MOVE, [("a", str(tmp_path / "a"), target, None)], overwrite=True)["a"][:2] == ("FAILED", "Source not found")
+
+
+def test_moving_a_file_onto_itself_keeps_it(spark, tmp_path):
+    source = put(tmp_path / "a", b"only copy")
+    os.symlink(source, tmp_path / "link")
+    targets = [source, f"{tmp_path}/./a", str(tmp_path / "link")]
+    for target in targets:
+        for expected, outcome in ((None, "DONE"), (sha(b"only copy"), "DONE"), (sha(b"other"), "FAILED")):
+            assert run(spark, MOVE, [("a", source, target, expected)], overwrite=True)["a"][0] == outcome
+            assert open(source, "rb").read() == open(target, "rb").read() == b"only copy"
+
+
 def test_a_source_changed_since_listing_is_neither_copied_nor_deleted(spark, tmp_path):
     source, target = put(tmp_path / "not found", b"new"), str(tmp_path / "to/a")
     for mode in (COPY, MOVE):
