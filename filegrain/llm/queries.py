@@ -10,7 +10,7 @@ from filegrain.llm.folds import held_out
 from filegrain.llm.languages import identify, language_dictionaries
 from filegrain.llm.line_templates import drop_recurring_lines
 from filegrain.llm.manifest import folded, merkle_manifest, proof_digest, record_digest
-from filegrain.llm.mixture import sample_to_targets, topic_of
+from filegrain.llm.mixture import anchor_words, sample_to_targets, topic_of
 from filegrain.llm.near_vectors import near_duplicate_vectors
 from filegrain.llm.near_texts import near_duplicates
 from filegrain.llm.personal import KINDS, listed, personal_spans
@@ -85,7 +85,7 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a sample keeps that evens out sources, languages and topics."""
     docs = read_table(spark, tables_dir, "documents")
-    return sample_to_targets(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of()})
+    return sample_to_targets(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(anchor_words(docs))})
 
 
 def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

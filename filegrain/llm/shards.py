@@ -68,18 +68,22 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], ties: list[str | Colu
     one. ``slot`` numbers the rows of a shard from 0 in that order. Repeated rows
     get slots of their own. Columns with these names are replaced."""
     rows = rows.drop("curve", "shard", "slot")
-    names = [f"_level_{i}" for i in range(len(dimensions))]
-    for column, name in zip(dimensions, names):
-        rows = with_level(rows, column, name, bits)
+    names, order = [f"level_{i}" for i in range(len(dimensions))], [f"tie_{i}" for i in range(len(ties))]
+    # The caller's columns travel in one, so that none can clash with those made here.
+    held = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"),
+                       *[F.col(d).alias(f"of_{name}") for d, name in zip(dimensions, names)],
+                       *[(F.col(t) if isinstance(t, str) else t).alias(name) for t, name in zip(ties, order)])
+    for name in names:
+        held = with_level(held, f"of_{name}", name, bits)
 
     @F.pandas_udf("long")
     def curve(levels: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_index(levels.to_numpy().T, bits))
 
-    placed = rows.withColumn("curve", curve(F.struct(*names))).drop(*names)
-    numbered = global_position(placed, ["curve", *ties], "_position")
+    placed = held.select("row", curve(F.struct(*names)).alias("curve"), *order)
+    numbered = global_position(placed, ["curve", *order], "position")
     total = max(1, numbered.count())
-    return (numbered.withColumn("_position", F.col("_position").cast("long") - 1)
-            .withColumn("shard", F.expr(f"cast(_position * {shards} div {total} as int)"))
-            .withColumn("slot", F.expr(f"_position - (cast(shard as long) * {total} + {shards - 1}) div {shards}"))
-            .drop("_position"))
+    return (numbered.withColumn("position", F.col("position").cast("long") - 1)
+            .withColumn("shard", F.expr(f"cast(position * {shards} div {total} as int)"))
+            .withColumn("slot", F.expr(f"position - (cast(shard as long) * {total} + {shards - 1}) div {shards}"))
+            .select("row.*", "curve", "shard", "slot"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from filegrain.session import materialize
 
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern means it, in runs that would overflow the stack of its search.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 BAND_BITS = 10
 
 
@@ -23,6 +26,26 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
+class TokenCounter:
+    """Counts the tokens of whole texts in one vocabulary."""
+
+    def __init__(self, rank_file: bytes):
+        encoding = lambda pattern: tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=read_ranks(rank_file),
+                                                     special_tokens={})
+        self._text, self._piece = encoding(SPLIT_PATTERN), encoding("(?s).+")
+
+    def count(self, text: str) -> int:
+        """The encoded length of ``text``. Long white space is cut out and encoded as the one piece that the
+        split pattern makes of it: all but the last character, which belongs to what follows."""
+        tokens, at = 0, 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += len(self._text.encode_ordinary(text[at:run.start()]))
+            tokens += len(self._piece.encode_ordinary(text[run.start():end]))
+            at = end
+        return tokens + len(self._text.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id and ``n_tokens``, the encoded length of the whole text (0 for null or empty).
 
@@ -32,10 +55,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         file_bytes = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(file_bytes),
-                                     special_tokens={})
+        counter = TokenCounter(file_bytes)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("_text")]
+            lengths = [counter.count(text.as_py() or "") for text in batch.column("_text")]
             yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(lengths, pa.int64())],
                                              names=[id_col, "n_tokens"])
 
