@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filegrain.llm.contamination import leaked_passages
-from filegrain.llm.mixture import sample_to_targets, topic_of
+from filegrain.llm.mixture import anchor_words, sample_to_targets, topic_of
 from filegrain.llm.near_texts import near_duplicates
 from filegrain.llm.quality import score, train
 from filegrain.llm.shards import hilbert_shards
 from filegrain.session import scratch_dir
 from filegrain.sources.tables import read_table
 
-ROW = "_document_row"
+# Benchmark items of fewer words, such as "Yes", stand in many clean documents and are not looked for.
+LEAST_PASSAGE_WORDS = 8
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+def held_rows(docs: DataFrame) -> DataFrame:
+    """Every document as one column ``document``, with the ``row`` that tells it apart and its ``text``.
+
+    The columns of ``docs`` stay inside, so that none can clash with those of a stage."""
+    return docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"),
+                       F.xxhash64("doc_id", "text").alias("row"), "text")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,36 +42,39 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints link at four bits; texts without words are one group."""
-    rows = with_row(docs)
-    groups = near_duplicates(rows, shingle_words=4, max_bits=4, id_col=ROW)
-    kept = groups.where(F.col("component_id") == F.col(ROW)).select(ROW)
-    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
+    rows = held_rows(docs)
+    groups = near_duplicates(rows, shingle_words=4, max_bits=4, id_col="row")
+    kept = groups.where(F.col("component_id") == F.col("row")).select("row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    rows = with_row(docs)
-    leaks = leaked_passages(rows, read_table(spark, tables_dir, "benchmark"), id_col=ROW)
-    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    """Drop documents that hold a passage of a benchmark item of at least eight words."""
+    rows = held_rows(docs)
+    items = read_table(spark, tables_dir, "benchmark")
+    items = items.where(F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")) >= LEAST_PASSAGE_WORDS)
+    leaks = leaked_passages(rows, items, id_col="row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select("document.*")
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares of the words.
 
     Documents of rare combinations may come several times, each time as a row of its own."""
-    rows = with_row(docs)
-    columns = {"_source": F.col("source"), "_lang": F.col("lang"), "_topic": topic_of()}
-    sampled = sample_to_targets(rows, columns, id_col=ROW).where("kept")
-    copies = sampled.groupBy(ROW).agg(F.max("copies").alias("_copies"))
-    repeated = rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.drop(ROW, "_copies", "_copy")
+    rows = held_rows(docs)
+    columns = {"source": F.col("document.source"), "lang": F.col("document.lang"), "topic": topic_of(anchor_words(docs))}
+    sampled = sample_to_targets(rows, columns, id_col="row").where("kept")
+    copies = sampled.groupBy("row").agg(F.max("copies").alias("copies"))
+    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add ``curve``, ``shard`` and ``slot``: 40 shards along a curve over source, language and size."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = with_row(docs).withColumn("_bytes", size)
-    return hilbert_shards(rows, ["source", "lang", "_bytes"], ["doc_id", ROW], shards=40).drop(ROW, "_bytes")
+    docs = docs.drop("curve", "shard", "slot")
+    rows = held_rows(docs).select("document", "row", F.col("document.source").alias("source"), F.col("document.lang").alias("lang"),
+                                  F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    placed = hilbert_shards(rows, ["source", "lang", "bytes"], [F.col("document.doc_id"), "row"], shards=40)
+    return placed.select("document.*", "curve", "shard", "slot")
 
 
 STAGES = [
