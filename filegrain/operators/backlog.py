@@ -1,7 +1,7 @@
 """Where the files of each client month stand in the intake.
 
 Every registered file is in exactly one stage, the first that applies:
-uploaded, upload failed, rejected, awaiting rename (approved for rename, not
+uploaded, uploading, upload failed, rejected, awaiting rename (approved for rename, not
 yet moved back), needs rename (auto-rejected, waiting for a reviewer), ready
 to upload, else awaiting review. Files lying in the organized area with no
 detail row yet are unregistered. The report is one aggregate, so a client
@@ -25,6 +25,7 @@ READY_TO_UPLOAD = "READY_TO_UPLOAD"
 REJECTED = "REJECTED"
 UPLOAD_FAILED = "UPLOAD_FAILED"
 UPLOADED = "UPLOADED"
+UPLOADING = "UPLOADING"
 
 
 def stage() -> Column:
@@ -32,6 +33,7 @@ def stage() -> Column:
     fs, ap = F.col("file_status"), F.col("approval_status")
     rn, ing = F.col("rename_status"), F.col("ingestion_status")
     return (F.when((fs == S.ARCHIVED) | (ing == S.COMPLETED), F.lit(UPLOADED))
+            .when(ing == S.IN_PROGRESS, F.lit(UPLOADING))
             .when((fs == S.FAILED) | (ing == S.FAILED), F.lit(UPLOAD_FAILED))
             .when((ap == S.REJECTED) | (fs == S.REJECTED), F.lit(REJECTED))
             .when(rn == S.READY, F.lit(AWAITING_RENAME))

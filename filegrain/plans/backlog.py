@@ -22,6 +22,7 @@ INTAKE_BACKLOG_SQL = """
 WITH registered AS (
     SELECT h.source_system, h.client_code, f.year_month,
            CASE WHEN d.file_status = 'ARCHIVED' OR d.ingestion_status = 'COMPLETED' THEN 'UPLOADED'
+                WHEN d.ingestion_status = 'IN_PROGRESS' THEN 'UPLOADING'
                 WHEN d.file_status = 'FAILED' OR d.ingestion_status = 'FAILED' THEN 'UPLOAD_FAILED'
                 WHEN d.approval_status = 'REJECTED' OR d.file_status = 'REJECTED' THEN 'REJECTED'
                 WHEN d.rename_status = 'READY' THEN 'AWAITING_RENAME'

@@ -117,7 +117,9 @@ def plan_normalization(listing: DataFrame, catalog, ledger: DataFrame,
 
     contenders = files.filter(F.col("early_action").isNull())
     owners = hash_owners(contenders.select("sha256", "path"), ledger)
-    files = files.join(owners, "sha256", "left")
+    # Files without a hash would all meet in the task of the null key, so they pass the join by.
+    files = files.filter(F.col("sha256").isNotNull()).join(owners, "sha256", "left").unionByName(
+        files.filter(F.col("sha256").isNull()), allowMissingColumns=True)
     is_dup = F.col("in_ledger") | (F.col("path") != F.col("winner_path"))
     noninput = F.lit(rules.input_only) & (F.col("kind") != S.INPUT_CANDIDATE)
     mid = (F.when(F.col("early_action").isNotNull(), F.col("early_action"))

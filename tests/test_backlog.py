@@ -22,6 +22,7 @@ def test_stages_and_unregistered(spark):
         (7, 10, "/o/organized/S1/Acme Co/2026_01/g.txt", "/o/organized/S1/Acme Co/2026_01/g.txt", 7, t, "NEW", "PENDING", "NOT_REQUIRED", "NOT_STARTED"),
         (8, 10, "/o/organized/S1/Acme Co/2026_01/h.txt", "/o/organized/S1/Acme Co/2026_01/h.txt", 8, t, "NEW", None, "NOT_REQUIRED", "NOT_STARTED"),
         (9, 99, "/o/organized/S1/Lost/2026_01/i.txt", "/o/organized/S1/Lost/2026_01/i.txt", 9, t, "NEW", "PENDING", "NOT_REQUIRED", "NOT_STARTED"),
+        (10, 10, "/o/organized/S1/Acme Co/2026_01/j.txt", "/o/organized/S1/Acme Co/2026_01/j.txt", 10, t, "APPROVED", "APPROVED", "NOT_REQUIRED", "IN_PROGRESS"),
     ]
     rows = [r[:4] + (Decimal(r[4]),) + r[5:] for r in rows]
     details = spark.createDataFrame(rows, DETAIL)
@@ -39,5 +40,5 @@ def test_stages_and_unregistered(spark):
         ("ACME_CO", "REJECTED"): (1, 3.0), ("ACME_CO", "AWAITING_RENAME"): (1, 4.0),
         ("ACME_CO", "NEEDS_RENAME"): (1, 5.0), ("ACME_CO", "READY_TO_UPLOAD"): (1, 6.0),
         ("ACME_CO", "AWAITING_REVIEW"): (2, 15.0), (None, "AWAITING_REVIEW"): (1, 9.0),
-        ("ACME_CO", "UNREGISTERED"): (2, 4.0),
+        ("ACME_CO", "UNREGISTERED"): (2, 4.0), ("ACME_CO", "UPLOADING"): (1, 10.0),
     }

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from filegrain.functions import dates
 
 EXAMPLES = [
@@ -67,3 +69,9 @@ def test_impossible_dates_are_not_business_dates(spark):
     got = [r[0] for r in df.select(dates.name_business_date("n")).collect()]
     # 31-Feb is no date, but the month-year family still reads "Feb-2025" as its first day.
     assert got == [None, None, dt.date(2025, 2, 1)]
+
+
+def test_a_year_folder_is_four_digits_and_nothing_else(spark):
+    names = ["2019", "1999", "2019\n", "20190", " 2019", "2119"]
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    assert [r["name"] for r in rows.where(F.col("name").rlike(dates.YEAR_FOLDER)).collect()] == ["2019", "1999"]
