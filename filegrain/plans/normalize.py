@@ -6,8 +6,9 @@ the ledger and the counters are separate steps (:func:`run_normalization`)
 driven by that plan, so a rerun after a stop repeats nothing that finished.
 
 Scale notes. Bytes never cross a shuffle: the SHA-256 is computed in the scan
-stage, and only for rows that pass the cheap name rules, then the content
-column is dropped. The shuffles are on path (newest listing row), on content
+stage, and only for rows that pass all rules on names, folders and times, then
+the content column is dropped. Names are matched to feeds last, for the files
+that are reported with one. The shuffles are on path (newest listing row), on content
 hash (first claimant) and on destination (first claimant), each an aggregate
 with partial aggregation followed by one join back.
 """
@@ -17,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +66,19 @@ def _day_after(newest) -> dt.datetime:
     return dt.datetime(newest.year, newest.month, newest.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
 
 
-def hashed_source_files(listing: DataFrame, rules: Rules) -> DataFrame:
+def rule_skip(rules: Rules) -> Column:
+    """The action of a file that its name, folders and write time already settle, null for all others."""
+    return (F.when(K.inflight_expr(rules), F.lit(S.SKIPPED_INFLIGHT))
+            .when(~K.allowed_extension_expr(rules), F.lit(S.SKIPPED_EXTENSION))
+            .when(K.excluded_expr(rules), F.lit(S.SKIPPED_EXCLUDED))
+            .when(K.old_expr(rules), F.lit(S.SKIPPED_OLD)))
+
+
+def hashed_source_files(listing: DataFrame, *rule_sets: Rules) -> DataFrame:
     """Newest row per source path with its hash; bytes are hashed in the scan
-    stage and only when the path-only rules let the file through."""
+    stage and only when at least one rule set lets the file through."""
     rows = T.source_rows(listing)
-    passes = (~K.inflight_expr(rules) & K.allowed_extension_expr(rules) & ~K.excluded_expr(rules))
+    passes = reduce(or_, [rule_skip(rules).isNull() for rules in rule_sets])
     rows = rows.select(*T.LISTING_COLUMNS,
                        F.col("content").isNotNull().alias("readable"),
                        F.when(passes & F.col("content").isNotNull(),
@@ -77,85 +88,69 @@ def hashed_source_files(listing: DataFrame, rules: Rules) -> DataFrame:
 
 def plan_normalization(listing: DataFrame, catalog, ledger: DataFrame,
                        rules: Rules, organized_root: str,
-                       existing: DataFrame | None = None) -> DataFrame:
+                       existing: DataFrame | None = None, feeds: bool = True) -> DataFrame:
     """One row per source file with labels, ``action`` and ``destination``.
 
     ``listing`` holds share_listing rows (repeats allowed), ``ledger`` the cleaned
     hashes copied before, ``existing`` the paths already present under the
     organized root (defaults to the organized rows of ``listing``). The rows of
     SKIPPED_INFLIGHT and SKIPPED_DUP files are included so they can be counted.
+    Without ``feeds`` no name is matched to a feed and the feed columns stay empty.
     """
     files = materialize(K.prune_year_folders(hashed_source_files(listing, rules), rules))
+    if existing is None:
+        existing = T.organized_rows(listing).select("path")
+    return plan_hashed(files, catalog, ledger, rules, organized_root, existing, feeds)
+
+
+def plan_hashed(files: DataFrame, catalog, ledger: DataFrame, rules: Rules, organized_root: str,
+                existing: DataFrame, feeds: bool = True) -> DataFrame:
+    """The plan of :func:`plan_normalization` for stored ``files`` as :func:`hashed_source_files` gives them."""
     if catalog is not None and not isinstance(catalog, C.CatalogIndex):
         catalog = C.CatalogIndex(catalog)
-    files = with_catalog_labels(files, catalog, rules)
-    files = files.withColumns({
-        "kind": K.kind_expr(rules),
-        "inflight": K.inflight_expr(rules),
-        "allowed": K.allowed_extension_expr(rules),
-        "excluded": K.excluded_expr(rules),
-        "old": K.old_expr(rules),
-        "bucket": K.bucket_expr(rules),
-    })
-    early = (F.when(F.col("inflight"), F.lit(S.SKIPPED_INFLIGHT))
-             .when(~F.col("allowed"), F.lit(S.SKIPPED_EXTENSION))
-             .when(F.col("excluded"), F.lit(S.SKIPPED_EXCLUDED))
-             .when(F.col("old"), F.lit(S.SKIPPED_OLD))
-             .when(~F.col("readable"), F.lit(S.ERROR_READ)))
-    files = files.withColumn("early_action", early)
-
-    if catalog is not None:
-        feeds = C.match_feed(files.filter(F.col("client_key").isNotNull()
-                                          & (F.col("early_action").isNull()
-                                             | (F.col("early_action") == S.ERROR_READ))),
-                             catalog).select("path", "enable_name", "client_code")
-        files = files.join(feeds, "path", "left")
-        files = materialize(files)
-    else:
-        files = files.withColumns({"enable_name": F.lit(None).cast("string"),
-                                   "client_code": F.lit(None).cast("string")})
-
-    contenders = files.filter(F.col("early_action").isNull())
-    owners = hash_owners(contenders.select("sha256", "path"), ledger)
+    early = rule_skip(rules)
+    files = files.withColumn("early_action", F.when(early.isNotNull(), early).when(~F.col("readable"), F.lit(S.ERROR_READ)))
+    owners = hash_owners(files.filter(F.col("early_action").isNull()).select("sha256", "path"), ledger)
     # Files without a hash would all meet in the task of the null key, so they pass the join by.
     files = files.filter(F.col("sha256").isNotNull()).join(owners, "sha256", "left").unionByName(
         files.filter(F.col("sha256").isNull()), allowMissingColumns=True)
+    files = files.withColumns({"kind": K.kind_expr(rules), "bucket": K.bucket_expr(rules)})
     is_dup = F.col("in_ledger") | (F.col("path") != F.col("winner_path"))
     noninput = F.lit(rules.input_only) & (F.col("kind") != S.INPUT_CANDIDATE)
-    mid = (F.when(F.col("early_action").isNotNull(), F.col("early_action"))
-           .when(is_dup, F.lit(S.SKIPPED_DUP))
-           .when(noninput, F.lit(S.SKIPPED_NONINPUT)))
-    files = files.withColumn("mid_action", mid)
+    files = files.withColumn("mid_action", F.when(F.col("early_action").isNotNull(), F.col("early_action"))
+                             .when(is_dup, F.lit(S.SKIPPED_DUP))
+                             .when(noninput, F.lit(S.SKIPPED_NONINPUT)))
     root = organized_root.rstrip("/\\")
-    files = files.withColumn(
-        "destination",
-        F.when(F.col("mid_action").isNull(),
-               F.concat_ws("/", F.lit(root), "system", "client", "bucket", "file_name")))
+    placed = F.concat_ws("/", F.lit(root), "system", "client", "bucket", "file_name")
+    files = materialize(with_catalog_labels(files, catalog, rules)
+                        .withColumn("destination", F.when(F.col("mid_action").isNull(), placed)))
+    open_files = files.filter(F.col("mid_action").isNull())
 
+    planned = files
     if rules.dry_run:
-        files = files.withColumn("claimed", F.lit(True))
+        planned = planned.withColumn("claimed", F.lit(True))
     else:
-        if existing is None:
-            existing = T.organized_rows(listing).select("path")
-        placed = claim_destinations(files.filter(F.col("mid_action").isNull())
-                                    .select("path", "destination"), existing)
-        files = files.join(placed.select("path", "claimed"), "path", "left")
-    final = (F.when(F.col("mid_action").isNotNull(), F.col("mid_action"))
-             .when(~F.col("claimed"), F.lit(S.SKIPPED_EXISTS))
-             .when(F.lit(rules.dry_run), F.lit(S.WOULD_COPY))
-             .otherwise(F.lit(S.COPIED)))
-    files = files.withColumn("action", final)
-    rule_skip = F.col("action").isin(S.SKIPPED_EXTENSION, S.SKIPPED_EXCLUDED, S.SKIPPED_OLD)
+        claims = claim_destinations(open_files.select("path", "destination"), existing)
+        planned = planned.join(claims.select("path", "claimed"), "path", "left")
+    if feeds and catalog is not None:
+        reported = F.col("mid_action").isNull() | F.col("mid_action").isin(S.ERROR_READ, S.SKIPPED_NONINPUT)
+        found = C.match_feed(files.filter(reported & F.col("client_key").isNotNull()), catalog)
+        planned = planned.join(found.select("path", "enable_name", "client_code"), "path", "left")
+    else:
+        planned = planned.withColumns({"enable_name": F.lit(""), "client_code": F.lit("")})
+    planned = planned.withColumn("action", F.when(F.col("mid_action").isNotNull(), F.col("mid_action"))
+                                 .when(~F.col("claimed"), F.lit(S.SKIPPED_EXISTS))
+                                 .when(F.lit(rules.dry_run), F.lit(S.WOULD_COPY))
+                                 .otherwise(F.lit(S.COPIED)))
     has_hash = F.col("action").isin(S.SKIPPED_DUP, S.SKIPPED_NONINPUT, S.SKIPPED_EXISTS,
                                     S.WOULD_COPY, S.COPIED)
-    return files.select(
+    return planned.select(
         "path", "root", "dir_segs", "file_name", "size_bytes", "mtime", "system", "client",
-        F.when(rule_skip, F.lit("")).otherwise(F.coalesce("enable_name", F.lit(""))).alias("enable_name"),
-        F.when(rule_skip, F.lit("")).otherwise(F.coalesce("client_code", F.lit(""))).alias("client_code"),
+        F.coalesce("enable_name", F.lit("")).alias("enable_name"),
+        F.coalesce("client_code", F.lit("")).alias("client_code"),
         "kind", "action",
         F.when(has_hash, F.col("sha256")).alias("sha256"),
-        F.when(F.col("action").isin(S.SKIPPED_EXISTS, S.WOULD_COPY, S.COPIED),
-               F.col("destination")).alias("destination"),
+        "destination",
         extension("file_name").alias("extension"))
 
 
@@ -291,10 +286,9 @@ def default_rules(now: dt.datetime) -> Rules:
     return Rules(now=now)
 
 
-def full_plan(spark: SparkSession, tables_dir: str, rules: Rules | None = None) -> DataFrame:
+def full_plan(spark: SparkSession, tables_dir: str, feeds: bool = True) -> DataFrame:
     t = ShareTables(spark, tables_dir)
-    rules = rules or default_rules(t.now)
-    return plan_normalization(t.listing, t.catalog, t.ledger, rules, t.organized_root)
+    return plan_normalization(t.listing, t.catalog, t.ledger, default_rules(t.now), t.organized_root, feeds=feeds)
 
 
 def normalize_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,18 +300,18 @@ def plan_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry-run, input-only pass with minimum year 2026 in modified mode: what would be copied where."""
     t = ShareTables(spark, tables_dir)
     rules = Rules(now=t.now, dry_run=True, input_only=True, min_year=2026)
-    plan = plan_normalization(t.listing, t.catalog, t.ledger, rules, t.organized_root)
+    plan = plan_normalization(t.listing, t.catalog, t.ledger, rules, t.organized_root, feeds=False)
     return visible(plan).select("path", "system", "client", "kind", "action", "sha256", "destination")
 
 
 def scan_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine counters of a default normalization pass."""
-    return scan_summary(full_plan(spark, tables_dir))
+    return scan_summary(full_plan(spark, tables_dir, feeds=False))
 
 
 def claim_destinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which planned copies claim their destination (the rest find it taken)."""
-    plan = full_plan(spark, tables_dir)
+    plan = full_plan(spark, tables_dir, feeds=False)
     cands = plan.filter(F.col("action").isin(S.COPIED, S.SKIPPED_EXISTS))
     return cands.select("path", "destination", (F.col("action") == S.COPIED).alias("claimed"))
 
@@ -330,5 +324,5 @@ def update_ledger_plan(ledger: DataFrame, plan: DataFrame) -> DataFrame:
 
 def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShareTables(spark, tables_dir)
-    plan = plan_normalization(t.listing, t.catalog, t.ledger, default_rules(t.now), t.organized_root)
+    plan = plan_normalization(t.listing, t.catalog, t.ledger, default_rules(t.now), t.organized_root, feeds=False)
     return update_ledger_plan(t.ledger, plan)
