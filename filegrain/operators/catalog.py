@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filegrain.functions.names import norm_key, trim_ws
-from filegrain.functions.patterns import template_regex
+from filegrain.functions.patterns import name_shape, template_regex, template_shape
 from filegrain.operators.ranking import global_position
 from filegrain.operators.joins import MAX_BROADCAST_ROWS, is_small
 from filegrain.rules import Rules
@@ -168,7 +168,7 @@ class CatalogIndex:
 
     def patterns(self) -> DataFrame:
         rows = with_pattern_regex(self.catalog).filter(F.col("file_regex").isNotNull()).select(
-            "client_key", "file_regex",
+            "client_key", template_shape("file_pattern").alias("shape"), "file_regex",
             trim_ws("enable_name").alias("enable"), trim_ws("client_code").alias("code"))
         return self.ship(rows)
 
@@ -332,16 +332,16 @@ def match_feed(matched: DataFrame, catalog) -> DataFrame:
     of that client whose pattern matches the whole name; the feed (enable name,
     client code) is kept only when exactly one distinct pair matches, else both
     are empty. Output: path, client_key, enable_name, client_code, pairs.
+
+    Names meet only the patterns of their own shape, so a client with many
+    patterns costs about one regex per file.
     """
-    patterns = _index(catalog).patterns()
-    cand = (matched.select("path", "file_name", "client_key")
-            .join(patterns, "client_key")
-            .filter(F.expr("regexp_like(file_name, file_regex)")))
-    pairs = cand.groupBy("path").agg(F.collect_set(F.struct("enable", "code")).alias("p"))
+    hits = (matched.select("path", "client_key", "file_name", name_shape("file_name").alias("shape"))
+            .join(_index(catalog).patterns(), ["client_key", "shape"], "left"))
+    fits = F.expr("regexp_like(file_name, file_regex)")
+    feeds = hits.groupBy("path", "client_key").agg(F.collect_set(F.when(fits, F.struct("enable", "code"))).alias("p"))
     one = F.size("p") == 1
-    out = (matched.select("path", "client_key").join(pairs, "path", "left")
-           .select("path", "client_key",
-                   F.when(one, F.get("p", 0)["enable"]).otherwise(F.lit("")).alias("enable_name"),
-                   F.when(one, F.get("p", 0)["code"]).otherwise(F.lit("")).alias("client_code"),
-                   F.coalesce(F.size("p"), F.lit(0)).cast("int").alias("pairs")))
-    return out.withColumn("pairs", F.when(F.col("pairs") < 0, 0).otherwise(F.col("pairs")))
+    return feeds.select("path", "client_key",
+                        F.when(one, F.get("p", 0)["enable"]).otherwise(F.lit("")).alias("enable_name"),
+                        F.when(one, F.get("p", 0)["code"]).otherwise(F.lit("")).alias("client_code"),
+                        F.size("p").alias("pairs"))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from filegrain.functions import names, paths
-from filegrain.functions.patterns import template_regex
+from filegrain.functions.patterns import name_shape, template_regex, template_shape
 
 
 def one(spark, expr, value, schema="v string"):
@@ -71,3 +71,17 @@ def test_folder_identity(spark):
     import hashlib
     want = hashlib.sha256("/R/MCD1/A/2026_03".encode()).hexdigest()
     assert one(spark, paths.folder_hash("v"), " /r/MCD1/a/2026_03 ") == want
+
+
+def test_every_name_that_matches_a_template_has_its_shape(spark):
+    templates = ["NB_MMDDYY.txt ( daily )", "INV ###.csv - monthly", "b2_YYYYMMDD 7.dat", "Kiss ##x#.txt", "É #.csv", "a+b (x) #.txt",
+                 "YYYMMDDYY", "7MMDDYY#", "see other tab", None]
+    names = ["nb_010226.TXT", "NB_0102.txt", "inv42.csv", "INV \t 42.csv", "B2_202601017.dat", "b2_20260101 7.dat", "Kiſs 1x2.txt",
+             "kıss 12X3.txt", "KİSS9x9.txt", "é1.csv", "e1.csv", "A+B77.txt", "2026010199", "2026010126", "70102261", "20260102yy", "", "x", "nb_010226.txt\n"]
+    pairs = spark.createDataFrame([(t, n) for t in templates for n in names], "t string, n string")
+    rows = pairs.select("t", "n", F.regexp_like("n", template_regex("t")).alias("fits"),
+                        (template_shape("t") == name_shape("n")).alias("same")).collect()
+    fitting = [r for r in rows if r.fits]
+    assert {r.t for r in fitting} == set(templates[:-2]) and all(r.same for r in fitting)
+    assert not any(r.same for r in rows if r.t in templates[-2:])
+    assert sum(bool(r.same) for r in rows) < len(fitting) + 8
