@@ -44,11 +44,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A written table, or an empty one with ``schema`` when nothing was written yet."""
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table, or an empty one when nothing was written yet; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
