@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import os
+import time
 
 import pytest
 
@@ -71,6 +72,19 @@ def test_temporary_errors_are_tried_again_whatever_the_file_is_called(spark, tmp
     assert found["a"] == ("FAILED", "Source not readable", 2)
 
 
+def test_failed_files_of_a_batch_wait_together(spark, tmp_path):
+    rows = []
+    for i in range(12):
+        (tmp_path / f"folder{i}").mkdir()
+        rows.append((str(i), str(tmp_path / f"folder{i}"), str(tmp_path / "to" / str(i)), None))
+    rows.append(("file", put(tmp_path / "file", b"x"), str(tmp_path / "to/file"), None))
+    started = time.monotonic()
+    found = run(spark, COPY, rows, attempts=3, retry_wait=1.0, partitions=1)
+    assert time.monotonic() - started < 12  # one after the other they would wait 24 seconds
+    assert found.pop("file") == ("DONE", None, 1)
+    assert set(found.values()) == {("FAILED", "Source not readable", 3)}
+
+
 def test_files_seventy_folders_down_are_listed(spark, tmp_path):
     put(tmp_path.joinpath(*["d"] * 70) / "deep.txt", b"x")
     rows = scan_share(spark, roots_frame(spark, [(str(tmp_path), None)]), partitions=1).collect()
