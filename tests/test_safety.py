@@ -121,3 +121,19 @@ def test_the_first_job_of_a_stage_path_wins_whatever_the_case(spark):
     jobs = spark.createDataFrame(rows, "detail_id long, current_path string, current_file_name string, "
                                        "file_extension string, last_modified timestamp")
     assert [(r["detail_id"], r["winner_id"]) for r in stage_path_clashes(jobs, "/stage").collect()] == [(2, 1)]
+
+
+def test_batches_of_a_stream_follow_its_bytes_not_its_files(spark, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    spark.range(40).repartition(8).write.parquet(path)
+    size = max(file.stat().st_size for file in (tmp_path / "rows.parquet").glob("*.parquet"))
+
+    def batches(limit):
+        query = (table_stream(spark, path, bytes_per_batch=limit).writeStream.format("noop")
+                 .option("checkpointLocation", str(tmp_path / f"upto{limit}")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        done = [progress for progress in query.recentProgress if progress["numInputRows"]]
+        assert sum(progress["numInputRows"] for progress in done) == 40
+        return len(done)
+
+    assert batches(100 * size) == 1 and 2 <= batches(4 * size) < 8
