@@ -11,11 +11,12 @@ Everything is DataFrame work on one row per distinct line.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filegrain.operators.joins import is_small
 from filegrain.session import materialize
 
 # White space within a line that is not one plain space, so that replacing it touches few places.
@@ -24,8 +25,8 @@ ODD_SIGNS = ("  ", "\t", "\x0b", "\x0c", "\r")
 LEADING_WORDS = 6
 PIECES = 4
 DEPTH = LEADING_WORDS + PIECES
-# A level of the tree has at most so many branches for words, each of 16 bytes and a number.
-MOST_BRANCHES = 200_000
+# Branches and templates with one in so many of all lines go to every task. There are no more than that.
+MOST_BROADCAST = 200_000
 # A template must recur so many times as often as its words would meet by chance.
 OVER_CHANCE = 10
 
@@ -66,7 +67,29 @@ def part_size(level: int) -> Column:
     return F.greatest(F.lit(0), F.least(left, piece_words()))
 
 
-def leaves(lines: DataFrame, least: int, min_fixed: float) -> DataFrame:
+def with_groups(rows: DataFrame, groups: DataFrame, keys: dict[str, Column], row_key: Column, wide: int) -> DataFrame:
+    """``rows`` with ``found``, the struct of that name in ``groups`` that has the same ``keys``, or null.
+
+    ``groups`` is a stored table with one row per key and the ``size`` of all rows that share it. If it is too long to
+    go to every task, only the groups of ``wide`` rows or more do, which are few. The others meet their rows in a
+    shuffle, where no key has ``wide`` rows; rows that look for nothing there are dealt out by ``row_key``."""
+    short = is_small(groups, MOST_BROADCAST)
+    same = reduce(and_, [column == F.col(f"_{name}") for name, column in keys.items()])
+    named = groups.select("size", "found", *[F.col(name).alias(f"_{name}") for name in keys])
+    columns = [*rows.columns, "found"]
+    large = named if short else named.where(F.col("size") >= wide)
+    rows = rows.join(F.broadcast(large.drop("size")), same, "left").select(*columns)
+    if short:
+        return rows
+    small = named.where(F.col("size") < wide).select(
+        F.col("found").alias("_found"), F.xxhash64(*[f"_{name}" for name in keys]).alias("_group"), *[f"_{name}" for name in keys])
+    open_key = F.col("found").isNull() & reduce(and_, [column.isNotNull() for column in keys.values()])
+    dealt = rows.withColumn("_dealt", F.when(open_key, F.xxhash64(*keys.values())).otherwise(row_key))
+    return dealt.join(small, (F.col("_dealt") == F.col("_group")) & same, "left").select(
+        *columns[:-1], F.coalesce("found", "_found").alias("found"))
+
+
+def leaves(lines: DataFrame, least: int, wide: int, min_fixed: float) -> DataFrame:
     """``key``, ``n``, ``template`` and ``chance`` of the distinct lines whose path fixes ``min_fixed`` of the words.
 
     ``lines`` has key, count, n and parts. A part gets its own branch if ``least`` lines share it there.
@@ -80,14 +103,14 @@ def leaves(lines: DataFrame, least: int, min_fixed: float) -> DataFrame:
         part = F.get("parts", F.lit(level))
         branches = open_lines.where(part.isNotNull()).groupBy("template", part.alias("part")).agg(F.sum("count").alias("size"))
         branches = materialize(branches.where(F.col("size") >= least).join(common, "part").select(
-            F.col("template").alias("_at"), F.col("part").alias("_part"), F.log(F.col("seen") / total).alias("_chance")), "branches")
-        fits = (F.col("template") == F.col("_at")) & (part == F.col("_part"))
-        fixed = F.col("_part").isNotNull()
+            "template", "part", "size", F.struct("part", F.log(F.col("seen") / total).alias("chance")).alias("found")), "branches")
+        open_lines = with_groups(open_lines, branches, {"template": F.col("template"), "part": part}, F.col("key"), wide)
+        fixed = F.col("found").isNotNull()
         left = sum((part_size(below) for below in range(level + 1, DEPTH)), F.lit(0))
-        open_lines = open_lines.join(F.broadcast(branches), fits, "left").select(
-            "key", "count", "n", "parts", F.xxhash64("template", F.coalesce("_part", F.lit(level))).alias("template"),
+        open_lines = open_lines.select(
+            "key", "count", "n", "parts", F.xxhash64("template", F.coalesce("found.part", F.lit(level))).alias("template"),
             (F.col("fixed") + F.when(fixed, part_size(level)).otherwise(0)).alias("fixed"),
-            (F.col("chance") + F.coalesce("_chance", F.lit(0.0))).alias("chance")
+            (F.col("chance") + F.coalesce("found.chance", F.lit(0.0))).alias("chance")
         ).where(F.col("fixed") + left >= F.ceil(F.col("n") * F.lit(min_fixed)))
         if level in (2, LEADING_WORDS - 1):
             open_lines = materialize(open_lines, "open-lines")
@@ -103,15 +126,17 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_fixed: float) -> Da
                                                     F.first("parts").alias("parts")), "distinct-lines")
     lengths = materialize(distinct.groupBy("n").agg(F.sum("count").alias("as_long")), "lengths")
     all_lines = lengths.agg(F.sum("as_long")).first()[0] or 0
-    least = max(min_documents, -(-all_lines // MOST_BRANCHES))
-    found = materialize(leaves(distinct, least, min_fixed), "leaves")
+    wide = -(-all_lines // MOST_BROADCAST)
+    found = materialize(leaves(distinct, min_documents, wide, min_fixed), "leaves")
     matched = materialize(lines.select("doc", "line_no", "key").join(found, "key"), "templates")
-    recurring = (matched.groupBy("template", "doc").agg(F.first("n").alias("n"), F.min("chance").alias("chance"))
-                 .groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.first("n").alias("n"), F.min("chance").alias("chance"))
-                 .join(lengths, "n").where((F.col("documents") >= least) & (
+    recurring = (matched.groupBy("template", "doc").agg(F.first("n").alias("n"), F.min("chance").alias("chance"), F.count(F.lit(1)).alias("size"))
+                 .groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.first("n").alias("n"), F.min("chance").alias("chance"),
+                                          F.sum("size").alias("size"))
+                 .join(lengths, "n").where((F.col("documents") >= min_documents) & (
                      F.col("documents") >= OVER_CHANCE * F.col("as_long") * F.exp("chance"))))
-    # Each has at least one in MOST_BRANCHES of all lines, so there are no more than that.
-    return matched.select("doc", "line_no", "template").join(F.broadcast(recurring.select("template")), "template")
+    places = matched.select("doc", "line_no", "template")
+    recurring = materialize(recurring.select("template", "size", F.struct("documents").alias("found")), "recurring")
+    return with_groups(places, recurring, {"template": F.col("template")}, F.xxhash64("doc", "line_no"), wide).where(F.col("found").isNotNull()).drop("found")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_fixed: float = 0.55,
@@ -121,10 +146,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_fixed: fl
     A line is dropped if at least ``min_documents`` documents have a line of the
     same template, and ten times as many as would by chance if words fell
     independently; digits count as one sign. At least ``min_fixed`` of the words
-    of a template are fixed. In corpora of more than ``min_documents`` times
-    200,000 lines a template must recur in one of 200,000 lines. Lines without a
-    word are never dropped. A null text stays null, with no lines; an empty text
-    has one empty line. Rows that repeat id and text count as one document.
+    of a template are fixed. Lines without a word are never dropped. A null text
+    stays null, with no lines; an empty text has one empty line. Rows that repeat id and text count as one document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(id_col, text_col).alias("doc"))

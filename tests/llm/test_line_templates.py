@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from filegrain.llm import line_templates
 from filegrain.llm.line_templates import LEADING_WORDS, OVER_CHANCE, PIECES, drop_recurring_lines
 
 TEXTS = "doc_id long, text string, doc string, template string"
@@ -66,6 +67,12 @@ def test_dropped_lines_equal_a_plain_tree(spark):
     assert found == expected and sum(map(len, expected.values())) > 300
 
 
+def test_a_large_corpus_drops_the_same_lines(spark, monkeypatch):
+    # As in a corpus so large that most branches are too many for a broadcast.
+    monkeypatch.setattr(line_templates, "MOST_BROADCAST", 40)
+    test_dropped_lines_equal_a_plain_tree(spark)
+
+
 @pytest.mark.parametrize("documents", [500, 5000])
 def test_random_prose_loses_no_line(spark, documents):
     rng = random.Random(documents)
