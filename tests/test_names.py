@@ -85,3 +85,9 @@ def test_every_name_that_matches_a_template_has_its_shape(spark):
     assert {r.t for r in fitting} == set(templates[:-2]) and all(r.same for r in fitting)
     assert not any(r.same for r in rows if r.t in templates[-2:])
     assert sum(bool(r.same) for r in rows) < len(fitting) + 8
+
+
+def test_parts_of_a_path_for_either_separator(spark):
+    paths = spark.createDataFrame([("/a/b.txt",), ("a\\b/c\\d é",), ("plain",), ("a/",), ("/a",), ("",), (None,)], "path string")
+    got = [tuple(r) for r in paths.select(names.parent_folder("path"), names.last_segment("path")).collect()]
+    assert got == [("/a", "b.txt"), ("a\\b/c", "d é"), ("plain", "plain"), ("a", ""), ("", "a"), ("", ""), (None, None)]

@@ -46,3 +46,12 @@ def test_stage_clash_lowest_id_wins(spark):
     ], "detail_id long, current_path string, current_file_name string, last_modified timestamp, error string")
     got = {r["detail_id"]: (r["outcome"], r["error"]) for r in P.upload_outcomes(queue, "stage://s").collect()}
     assert got == {1: (P.UPLOADED, None), 2: (S.FAILED, P.ERR_STAGE_CLASH)}
+
+
+def test_free_names_do_not_read_the_whole_listing_again(spark, tmp_path):
+    folder = str(tmp_path / "listed")
+    spark.createDataFrame([("/o/A/a.txt",), ("/o/B/z.txt",)], "path string").write.parquet(folder)
+    jobs = spark.createDataFrame([(1, "/o/A", "a.txt")], "detail_id long, target_folder string, new_name string")
+    names = P.resolve_name_collisions(jobs, spark.read.parquet(folder))
+    assert not [file for file in names.inputFiles() if folder in file]
+    assert [r["final_name"] for r in names.collect()] == ["a_1.txt"]
