@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from filegrain.operators.transfer import purge_staged
+from pyspark.sql import functions as F
+
+from filegrain.operators.transfer import COPY, disk_hashes, purge_staged, transfer
 
 
 def test_purge_is_confined_to_the_stage(spark):
@@ -23,3 +25,11 @@ def test_purge_is_confined_to_the_stage(spark):
     assert got == {named[0]: True, named[1]: False, named[2]: False, named[3]: False, named[4]: False}
     assert not os.path.exists(named[0])
     assert all(os.path.exists(p) for p in files - {named[0]})
+
+
+def test_work_on_files_is_shared_by_many_tasks(spark):
+    """The rows that name files are few bytes, so by their size a single task would do all the reading and copying."""
+    names = spark.range(200).select(F.concat(F.lit("/nowhere/"), "id").alias("path"))
+    jobs = names.select(F.col("path").alias("key"), F.col("path").alias("source"), F.col("path").alias("target"))
+    for files in (disk_hashes(names), transfer(jobs, COPY)):
+        assert files.select(F.spark_partition_id()).distinct().count() > 4
