@@ -39,11 +39,11 @@ def changed_files(listing: DataFrame, catalog, ledger: DataFrame, old: Rules, ne
     year, has a null action there.
     """
     catalog = catalog if catalog is None else C.CatalogIndex(catalog)
-    files = materialize(N.hashed_source_files(listing, old, new), "hashed")
+    files = materialize(N.hashed_source_files(listing, old, new).drop("root", "size_bytes", "listed_at"), "hashed")
     existing = T.organized_rows(listing).select("path")
 
     def plan(rules: Rules, name: str) -> DataFrame:
-        planned = N.plan_hashed(K.prune_year_folders(files, rules), catalog, ledger, rules, organized_root, existing, feeds=False)
+        planned = N.planned_places(K.prune_year_folders(files, rules), catalog, ledger, rules, organized_root, existing)
         return planned.select("path", F.col("action").alias(f"{name}_action"), F.col("destination").alias(f"{name}_destination"))
 
     same = F.col("old_action").eqNullSafe(F.col("new_action")) & F.col("old_destination").eqNullSafe(F.col("new_destination"))

@@ -58,3 +58,16 @@ def test_changed_rules_show_every_file_that_they_treat_differently(spark):
         "path", F.coalesce("new_action", "action").alias("action"),
         F.when(F.col("new_action").isNotNull(), F.col("new_destination")).otherwise(F.col("destination")).alias("destination"))
     assert {tuple(r) for r in applied.collect()} == {tuple(r) for r in plans[1].collect()}
+
+
+def test_places_are_those_of_the_full_plan(spark):
+    """Without labels for files that stay where they are, action and destination are the same."""
+    day = utc(2026, 3, 1)
+    listing = listing_rows(spark, [("Fir/a_010226.txt", b"one", day), ("Fir/b_010226.txt", b"one", day), ("Elm/a.zip", b"zip", day),
+                                   ("Elm/processed/c.csv", b"c", day), ("Fir/temp/e.txt", b"e", day), ("Fir/lost.txt", None, day)])
+    ledger = clean_ledger(spark.createDataFrame([], "sha256 string"))
+    files, existing = N.hashed_source_files(listing, Rules(now=day)), listing.select("path").limit(0)
+    for dry_run in (False, True):
+        args = (files, None, ledger, Rules(now=day, dry_run=dry_run), "/out/organized", existing)
+        full = N.plan_hashed(*args).select("path", "action", "destination")
+        assert sorted(map(tuple, N.planned_places(*args).collect())) == sorted(map(tuple, full.collect()))
