@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filegrain import status as S
+from filegrain.operators import register
 from filegrain.plans import steps
 from filegrain.sources import control as K
 
@@ -142,3 +143,12 @@ def test_one_load_for_each_new_content(spark, tmp_path):
     assert [r.detail_id for r in run.part("unconfigured", lambda: None).collect()] == [5]
     again, none = steps.register_loads(uploads, before, clients, after, steps.StepRun(spark, f"{tmp_path}/again"), NOW)
     assert none.count() == 0 and again.count() == 2
+
+
+def test_only_files_of_new_content_are_validated(spark, area, tmp_path, monkeypatch):
+    _, tables = area
+    tables, _ = steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/register"), NOW)
+    validated, build = [], register.build_details
+    monkeypatch.setattr(register, "build_details", lambda files, rules: validated.append(files.count()) or build(files, rules))
+    steps.run_registration(tables, steps.StepRun(spark, f"{tmp_path}/again"), NOW + dt.timedelta(days=1))
+    assert validated == [0]
