@@ -94,11 +94,12 @@ def leaves(lines: DataFrame, least: int, wide: int, min_fixed: float) -> DataFra
 
     ``lines`` has key, count, n and parts. A part gets its own branch if ``least`` lines share it there.
     ``chance`` is the logarithm of how likely the fixed parts meet in a line. A line is given up as soon as
-    it has too many fields, so few are left on the lower levels."""
+    it has too many fields, so few are left on the lower levels. ``free`` counts the words in its fields: the terms of a
+    level must stay short, as Java runs a step of over 8,000 bytes of code uncompiled, which takes several times as long."""
     seen = lines.select(F.explode("parts").alias("part"), "count").groupBy("part").agg(F.sum("count").alias("seen"))
     common = materialize(seen.where(F.col("seen") >= least), "common-parts")
     total = lines.agg(F.sum(F.size("parts") * F.col("count"))).first()[0] or 1
-    open_lines = lines.withColumns({"template": F.xxhash64("n"), "fixed": F.lit(0), "chance": F.lit(0.0)})
+    open_lines = lines.withColumns({"template": F.xxhash64("n"), "free": F.lit(0), "chance": F.lit(0.0)})
     for level in range(DEPTH):
         part = F.get("parts", F.lit(level))
         branches = open_lines.where(part.isNotNull()).groupBy("template", part.alias("part")).agg(F.sum("count").alias("size"))
@@ -106,12 +107,11 @@ def leaves(lines: DataFrame, least: int, wide: int, min_fixed: float) -> DataFra
             "template", "part", "size", F.struct("part", F.log(F.col("seen") / total).alias("chance")).alias("found")), "branches")
         open_lines = with_groups(open_lines, branches, {"template": F.col("template"), "part": part}, F.col("key"), wide)
         fixed = F.col("found").isNotNull()
-        left = sum((part_size(below) for below in range(level + 1, DEPTH)), F.lit(0))
         open_lines = open_lines.select(
             "key", "count", "n", "parts", F.xxhash64("template", F.coalesce("found.part", F.lit(level))).alias("template"),
-            (F.col("fixed") + F.when(fixed, part_size(level)).otherwise(0)).alias("fixed"),
+            (F.col("free") + F.when(fixed, 0).otherwise(part_size(level))).alias("free"),
             (F.col("chance") + F.coalesce("found.chance", F.lit(0.0))).alias("chance")
-        ).where(F.col("fixed") + left >= F.ceil(F.col("n") * F.lit(min_fixed)))
+        ).where(F.col("n") - F.col("free") >= F.ceil(F.col("n") * F.lit(min_fixed)))
         if level in (2, LEADING_WORDS - 1):
             open_lines = materialize(open_lines, "open-lines")
     return open_lines.select("key", "n", "template", "chance")

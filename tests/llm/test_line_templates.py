@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from filegrain.llm import line_templates
-from filegrain.llm.line_templates import LEADING_WORDS, OVER_CHANCE, PIECES, drop_recurring_lines
+from filegrain.llm.line_templates import DEPTH, LEADING_WORDS, OVER_CHANCE, PIECES, drop_recurring_lines, leaves
+from filegrain.session import materialize
 
 TEXTS = "doc_id long, text string, doc string, template string"
 
@@ -81,3 +83,15 @@ def test_random_prose_loses_no_line(spark, documents):
     line = lambda: " ".join(rng.choices(vocabulary, weights, k=rng.randint(4, 12)))
     docs = spark.createDataFrame([(i, "\n".join(line() for _ in range(8)), None, None) for i in range(documents)], TEXTS)
     assert drop_recurring_lines(docs).where("size(dropped) > 0").count() == 0
+
+
+def test_every_step_down_the_tree_is_compiled(spark, capsys):
+    lines = spark.range(100).select(
+        F.col("id").alias("key"), F.lit(1).cast("long").alias("count"), F.lit(18).alias("n"),
+        F.transform(F.sequence(F.lit(1), F.lit(DEPTH)), lambda i: F.xxhash64(i)).alias("parts"))
+    found = leaves(materialize(lines), least=10, wide=10, min_fixed=0.55)
+    assert found.count() == len(found.collect()) == 100
+    found.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java leaves longer methods uncompiled.
+    assert sizes and max(sizes) <= 8000
